@@ -94,9 +94,13 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[snake(c) for c in df.columns])
 
 
-def cast_transactions(bronze: DataFrame) -> DataFrame:
-    """Type the landing text; unparseable values become NULL (never an error)."""
+def cast_transactions(bronze: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Type the landing text; unparseable values become NULL (never an error).
+
+    Columns named in ``keep`` pass through unchanged.
+    """
     return bronze.select(
+        *keep,
         parse_long("transaction_id").alias("transaction_id"),
         parse_timestamp("timestamp_string").alias("transaction_timestamp"),
         parse_int("warehouse_id").alias("warehouse_id"),
@@ -171,10 +175,17 @@ def dedupe_latest(df: DataFrame, keys: list[Column | str], order: list[Column])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def typed_rows(bronze: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Silver rows before deduplication: typed, cleaned and flagged."""
-    typed = flag_quality(cast_transactions(bronze))
-    return flag_invalid_warehouse(typed, warehouses).select(*SILVER_COLUMNS)
+def typed_rows(bronze: DataFrame, warehouses: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Silver rows before deduplication: typed, cleaned and flagged.
+
+    With ``keep_raw`` the landing text of each business column is kept as
+    ``raw_<column>`` beside its typed value, for schema checks.
+    """
+    extra = [f"raw_{c}" for c in LANDING_COLUMNS] if keep_raw else []
+    if keep_raw:
+        bronze = bronze.select("*", *[F.col(c).alias(f"raw_{c}") for c in LANDING_COLUMNS])
+    typed = flag_invalid_warehouse(flag_quality(cast_transactions(bronze, keep=extra)), warehouses)
+    return typed.select(*SILVER_COLUMNS, *extra)
 
 
 def silver_transactions(bronze: DataFrame, warehouses: DataFrame) -> DataFrame:
