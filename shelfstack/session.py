@@ -62,6 +62,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a directory, asked through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a folder through Hadoop's file system API (atomic on HDFS)."""
     jvm = spark.sparkContext._jvm
