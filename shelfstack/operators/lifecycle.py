@@ -31,3 +31,88 @@ def apply_retention(events: DataFrame, ts: str, path: str, as_of: str, days: int
     return spark.createDataFrame(
         [(int(days), int(kept), int(expired))], "retention_days int, kept_rows bigint, expired_rows bigint"
     )
+
+
+def table_swap(spark, name: str, new_path: str, previous_name: str) -> DataFrame:
+    """Point table ``name`` at ``new_path``; the old table stays readable as ``previous_name``.
+
+    Both are external tables over explicit paths, so renaming moves no data
+    and no file is deleted.  The row count is verified after the swap.
+    """
+    fresh = spark.read.parquet(new_path)
+    expected = fresh.count()
+    staged = f"{name}__incoming"
+    spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    spark.catalog.createTable(staged, path=new_path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(staged)):
+        # A partitioned table over existing files must register its partitions.
+        spark.sql(f"ALTER TABLE {staged} RECOVER PARTITIONS")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE IF EXISTS {previous_name}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {previous_name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    spark.sql(f"REFRESH TABLE {name}")
+    got = spark.table(name).count()
+    if got != expected:
+        raise RuntimeError(f"table {name} reads {got} rows after the swap, expected {expected}")
+    return spark.table(name)
+
+
+def recluster(fact: DataFrame, path: str, ts: str = "transaction_timestamp", key: str = "warehouse_id",
+              sort_keys: tuple[str, ...] = ("transaction_timestamp", "warehouse_id", "product_id")) -> DataFrame:
+    """Rewrite the fact laid out by month and warehouse, sorted within files.
+
+    Rows are range-partitioned on (month, warehouse, time) so a hot warehouse
+    is split across tasks, then sorted, so row-group statistics let scans
+    skip by time and warehouse.
+    """
+    from shelfstack.functions.parsing import utc_month
+
+    laid = (
+        fact.withColumn("txn_month", utc_month(ts))
+        .repartitionByRange("txn_month", key, ts)
+        .sortWithinPartitions(*sort_keys)
+    )
+    materialize(laid, path, partition_by=["txn_month"])
+    return fact.sparkSession.read.parquet(path).drop("txn_month")
+
+
+def split_tiers(fact: DataFrame, cutoff: str, ts: str = "transaction_timestamp") -> tuple[DataFrame, DataFrame]:
+    """(hot, cold): rows at or after ``cutoff`` and rows before it."""
+    c = F.lit(cutoff).cast("timestamp")
+    return fact.where(F.col(ts) >= c), fact.where(F.col(ts) < c)
+
+
+def archive_cold(spark, hot_path: str, cold_path: str, new_hot_path: str, cutoff: str, run_id: str,
+                 ts: str = "transaction_timestamp") -> tuple[str, str]:
+    """Move rows before ``cutoff`` from the hot table to the cold store.
+
+    This run's cold rows go to their own ``archive_run`` partition of the
+    cold store; that copy is verified (row count and order-free content
+    digest against the hot rows it came from) before the trimmed hot table is
+    written to ``new_hot_path``.  No file is deleted; with nothing older than
+    the cutoff the run moves nothing.  Returns the (hot, cold) paths to read.
+    """
+    from shelfstack.operators.quality import reconcile
+    from shelfstack.session import path_exists
+
+    hot = spark.read.parquet(hot_path)
+    trimmed, cold_rows = split_tiers(hot, cutoff, ts)
+    if cold_rows.limit(1).count() > 0:
+        cold_rows.withColumn("archive_run", F.lit(run_id)).write.mode("append").option(
+            "compression", "zstd"
+        ).partitionBy("archive_run").parquet(cold_path)
+        copied = spark.read.parquet(cold_path).where(F.col("archive_run") == run_id).select(*hot.columns)
+        whole = F.lit(1).alias("_all")
+        mismatch = reconcile(cold_rows.select("*", whole), copied.select("*", whole), "_all")
+        if mismatch.limit(1).count() > 0:
+            raise RuntimeError("cold copy does not match the rows it came from; hot table not trimmed")
+    materialize(trimmed, new_hot_path)
+    if not path_exists(spark, cold_path):
+        hot.limit(0).withColumn("archive_run", F.lit(run_id)).write.partitionBy("archive_run").parquet(cold_path)
+    return new_hot_path, cold_path
+
+
+def full_history(hot: DataFrame, cold: DataFrame) -> DataFrame:
+    """Both tiers as one table (they are disjoint, so repeats are kept)."""
+    return hot.unionByName(cold, allowMissingColumns=True)
