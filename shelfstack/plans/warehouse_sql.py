@@ -229,3 +229,12 @@ FROM fact f
 JOIN dim_warehouse w ON f.warehouse_id = w.warehouse_id
 JOIN cal c ON c.date_value = CAST(f.transaction_timestamp AS DATE)
 GROUP BY 1, 2, 3"""
+
+# The monthly category summary over all months: what an incremental refresh must equal.
+MONTHLY_CATEGORY_SUMMARY_ALL_MONTHS_SQL = "WITH " + CATEGORY_MONTHS_CTE + " SELECT * FROM category_months"
+
+FULL_HISTORY_MONTHLY_SQL = "WITH " + FACT_CTE + """
+SELECT CAST(date_trunc('month', transaction_timestamp) AS DATE) AS month, warehouse_id,
+       CAST(sum(quantity) AS DECIMAL(38,2)) AS total_quantity,
+       CAST(sum(quantity * unit_cost) AS DECIMAL(38,6)) AS total_value, count(*) AS n_transactions
+FROM fact GROUP BY 1, 2"""
