@@ -15,13 +15,13 @@ def apply_retention(events: DataFrame, ts: str, path: str, as_of: str, days: int
 
     A row is expired when its event date is before ``as_of`` minus ``days``.
     Returns one row: retention days, rows kept and rows expired.  Rows are
-    clustered by date before the write so each date is one file, and only
+    range-partitioned by date before the write so each date gets few files, and only
     whole partitions this job wrote are deleted.
     """
     spark = events.sparkSession
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     dated = events.withColumn("event_date", utc_date(ts))
-    table = materialize(dated.repartition("event_date"), path, partition_by=["event_date"])
+    table = materialize(dated.repartitionByRange("event_date"), path, partition_by=["event_date"])
     per_date = table.groupBy("event_date").count().withColumn("expired", F.col("event_date") < cutoff).collect()
     expired_dates = [r["event_date"] for r in per_date if r["expired"]]
     for d in expired_dates:
