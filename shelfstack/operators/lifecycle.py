@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstack.functions.parsing import utc_date
-from shelfstack.session import delete_own_path
+from shelfstack.session import broadcast_if_small, delete_own_path
 from shelfstack.operators.tables import materialize
 
 
@@ -116,3 +116,87 @@ def archive_cold(spark, hot_path: str, cold_path: str, new_hot_path: str, cutoff
 def full_history(hot: DataFrame, cold: DataFrame) -> DataFrame:
     """Both tiers as one table (they are disjoint, so repeats are kept)."""
     return hot.unionByName(cold, allowMissingColumns=True)
+
+
+# Target size of a compacted file.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def _partition_columns(spark, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("'", "\\'") + "'"
+    if hasattr(v, "isoformat"):
+        return f"'{v.isoformat()}'"
+    return str(v)
+
+
+def compaction_plan(spark, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Per partition: bytes, current files and the files the size target needs."""
+    from pyspark.sql import functions as F
+
+    cols = _partition_columns(spark, table)
+    files = spark.table(table).select(
+        *cols, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    ).distinct()
+    return files.groupBy(*cols).agg(
+        F.sum("bytes").alias("bytes"),
+        F.count(F.lit(1)).alias("files"),
+    ).withColumn("target_files", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("int"))
+
+
+def compact_partitions(
+    spark,
+    table: str,
+    sort_keys: list[str],
+    out_root: str,
+    partitions: DataFrame | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> list[dict]:
+    """Merge small files of a catalog table's partitions into few sorted files.
+
+    ``partitions`` lists the partitions to rewrite (by partition column
+    values); by default those holding more files than their size needs.
+    Each is rewritten under ``out_root`` into at most its target number of
+    files, sorted by ``sort_keys``; the rows of a big partition are spread
+    over that many tasks, never one.  Only after every new file is written
+    are the partitions pointed at their new folders; the old files stay in
+    place for running readers.  Returns the rewritten partition specs.
+    """
+    from pyspark.sql import functions as F
+
+    cols = _partition_columns(spark, table)
+    plan = compaction_plan(spark, table, target_file_bytes)
+    if partitions is None:
+        chosen = plan.where(F.col("files") > F.col("target_files"))
+    else:
+        chosen = plan.join(partitions.select(*cols).distinct(), cols, "left_semi")
+    chosen = chosen.select(*cols, "target_files").persist()
+    try:
+        specs = [r.asDict() for r in chosen.select(*cols).collect()]
+        if not specs:
+            return []
+        rows = spark.table(table).join(broadcast_if_small(chosen), cols, "inner")
+        slot = F.pmod(F.xxhash64(*sort_keys), F.col("target_files"))
+        laid = rows.repartition(*cols, slot).sortWithinPartitions(*cols, *sort_keys).drop("target_files")
+        laid.write.option("compression", "zstd").partitionBy(*cols).parquet(out_root)
+        for spec in specs:
+            where = ", ".join(f"{c}={_literal(spec[c])}" for c in cols)
+            folder = "/".join(f"{c}={spec[c]}" for c in cols)
+            spark.sql(f"ALTER TABLE {table} PARTITION ({where}) SET LOCATION '{out_root}/{folder}'")
+        spark.sql(f"REFRESH TABLE {table}")
+        return specs
+    finally:
+        chosen.unpersist()
+
+
+def register_table(spark, name: str, path: str) -> DataFrame:
+    """Register a Parquet folder as an external catalog table (partitions recovered)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name)
