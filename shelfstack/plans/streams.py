@@ -193,3 +193,64 @@ def fulfillment_by_warehouse_month(spark: SparkSession, root: str) -> DataFrame:
     return domain.fulfillment_by_warehouse_month(
         domain.fulfillment_status(read_table(spark, root, FULFILLMENT)), common.warehouses(spark, root)
     )
+
+
+def apply_cdc_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Fold change-stream movements into silver and recompute the gold groups they touch.
+
+    Each distinct change event becomes a signed adjustment (its level minus
+    the key's previous level) keyed by its stream offset; the rows are typed
+    and flagged like landed rows, merged with silver (latest version wins)
+    and the snapshot is recomputed for every (warehouse, product) the stream
+    touched, over that key's whole history.
+    """
+    from shelfstack.operators import gold
+    from shelfstack.operators.silver import SILVER_COLUMNS, flag_invalid_warehouse, flag_quality, merge_latest
+
+    common.start(spark)
+    events = cdc.first_copies(_decoded(spark, root)).join(
+        _decoded(spark, root).select("record_id", "arrival_ts"), "record_id", "inner"
+    )
+    moves = cdc.changes_as_movements(events, common.products(spark, root))
+    cdc_rows = flag_invalid_warehouse(flag_quality(moves), common.warehouses(spark, root)).select(*SILVER_COLUMNS)
+    merged = merge_latest(common.typed(spark, root).unionByName(cdc_rows))
+    touched = cdc_rows.where(F.col("product_id").isNotNull()).select("warehouse_id", "product_id").distinct()
+    affected = merged.join(touched, ["warehouse_id", "product_id"], "left_semi")
+    return gold.daily_inventory_snapshot(gold.daily_positions(affected))
+
+
+def cdc_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """Run the operational and analytical consumers of one feed side by side.
+
+    Four streaming queries read the same feed, each with its own checkpoint
+    and sink, started together and awaited together, so one consumer's
+    progress never waits on another's.  Returns, per consumer, its sink rows
+    and the last micro-batch it committed.
+    """
+    common.start(spark)
+    work = new_work_dir(spark, "cdc_fan_out")
+    queries = {
+        "operational": jobs.operational_consumer(_feed(spark, root), f"{work}/operational", f"{work}/_cp/operational",
+                                                 common.warehouses(spark, root)),
+        "event_log": jobs.event_log_consumer(_feed(spark, root), f"{work}/event_log", f"{work}/_cp/event_log"),
+        "state": jobs.state_consumer(_feed(spark, root), f"{work}/state", f"{work}/_cp/state"),
+        "kpis_hourly": jobs.kpi_consumer(_feed(spark, root), f"{work}/kpis", f"{work}/_cp/kpis", "1 hour"),
+    }
+    last_batch = {}
+    for name, q in queries.items():
+        jobs.run(q)
+        progress = q.lastProgress or {}
+        last_batch[name] = int(progress.get("batchId", -1))
+    sinks = {
+        "operational": spark.read.parquet(f"{work}/operational/deduped"),
+        "event_log": spark.read.parquet(f"{work}/event_log"),
+        "state": spark.read.parquet(f"{work}/state"),
+        "kpis_hourly": spark.read.parquet(f"{work}/kpis"),
+    }
+    out = None
+    for name, df in sinks.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("consumer"), "rows", F.lit(last_batch[name]).cast("bigint").alias("last_batch")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
