@@ -1,4 +1,4 @@
-"""Running reference SQL on DuckDB and comparing rows with Spark results."""
+"""Running plain-SQL statements on DuckDB and comparing their rows with Spark results."""
 
 from __future__ import annotations
 
