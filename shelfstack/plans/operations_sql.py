@@ -1,6 +1,6 @@
 """Telemetry and quality jobs' results in plain SQL over the stored tables."""
 
-from shelfstack.plans.warehouse_sql import SILVER_CTE
+from shelfstack.plans.warehouse_sql import LATEST_FIRST, SILVER_CTE, TYPED_ROWS_CTE
 
 DISK_USAGE_SQL = """
 SELECT node, diskno, used, capacity,
@@ -127,3 +127,51 @@ SELECT source_system, arrival_date, count(*) AS total_rows,
        CAST(coalesce(max(CASE WHEN event_date < arrival_date THEN arrival_date - event_date END), 0) AS INTEGER) AS max_lag_days,
        coalesce(count_if(event_date IS NULL), 0) AS unparsed_rows
 FROM r GROUP BY 1, 2"""
+
+CHECK_SCHEMA_SQL = "WITH " + TYPED_ROWS_CTE.replace(
+    "    l.source_file AS batch_id\n  FROM landing_txn l",
+    "    l.source_file AS batch_id, l.transaction_id AS raw_id, l.timestamp_string AS raw_ts,\n"
+    "    l.warehouse_id AS raw_wh, l.product_id AS raw_pid, l.quantity AS raw_qty, l.unit_price AS raw_price\n"
+    "  FROM landing_txn l",
+) + """,
+merged AS (
+  SELECT * FROM flagged
+  QUALIFY row_number() OVER (
+    PARTITION BY transaction_id, CASE WHEN transaction_id IS NULL THEN ingestion_date END
+    ORDER BY """ + LATEST_FIRST + """) = 1
+),
+checks AS (
+  SELECT 'transaction_id' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE transaction_id IS NULL) AS null_values,
+         count(*) FILTER (WHERE raw_id IS NOT NULL AND transaction_id IS NULL) AS bad_type, 0 AS too_long FROM merged
+  UNION ALL SELECT 'transaction_timestamp', count(*), count(*) FILTER (WHERE transaction_timestamp IS NULL),
+         count(*) FILTER (WHERE raw_ts IS NOT NULL AND transaction_timestamp IS NULL), 0 FROM merged
+  UNION ALL SELECT 'warehouse_id', count(*), count(*) FILTER (WHERE warehouse_id IS NULL),
+         count(*) FILTER (WHERE raw_wh IS NOT NULL AND warehouse_id IS NULL), 0 FROM merged
+  UNION ALL SELECT 'product_id', count(*), count(*) FILTER (WHERE product_id IS NULL),
+         count(*) FILTER (WHERE raw_pid IS NOT NULL AND product_id IS NULL), 0 FROM merged
+  UNION ALL SELECT 'sku', count(*), count(*) FILTER (WHERE sku IS NULL), 0, count(*) FILTER (WHERE length(sku) > 50) FROM merged
+  UNION ALL SELECT 'transaction_type', count(*), count(*) FILTER (WHERE transaction_type IS NULL), 0,
+         count(*) FILTER (WHERE length(transaction_type) > 20) FROM merged
+  UNION ALL SELECT 'quantity', count(*), count(*) FILTER (WHERE quantity IS NULL),
+         count(*) FILTER (WHERE raw_qty IS NOT NULL AND quantity IS NULL), 0 FROM merged
+  UNION ALL SELECT 'unit_price', count(*), count(*) FILTER (WHERE unit_price IS NULL),
+         count(*) FILTER (WHERE raw_price IS NOT NULL AND unit_price IS NULL), 0 FROM merged
+  UNION ALL SELECT 'source_system', count(*), count(*) FILTER (WHERE source_system IS NULL), 0,
+         count(*) FILTER (WHERE length(source_system) > 30) FROM merged
+)
+SELECT column_name, CAST(total_rows AS BIGINT) AS total_rows, CAST(null_values AS BIGINT) AS null_values,
+       CAST(bad_type AS BIGINT) AS bad_type, CAST(too_long AS BIGINT) AS too_long FROM checks"""
+
+_PROFILE_TEXT = """
+  SELECT '{c}' AS column_name, count(*) AS total_rows, count(*) - count({c}) AS null_count,
+         count(DISTINCT {c}) AS distinct_count, min({c}) AS min_value, max({c}) AS max_value FROM landing_txn"""
+
+PROFILE_TABLE_SQL = " UNION ALL ".join(
+    [_PROFILE_TEXT.format(c=c) for c in [
+        "transaction_id", "timestamp_string", "warehouse_id", "product_id", "sku", "transaction_type",
+        "quantity", "unit_price", "currency", "source_system", "source_file"]]
+    + ["""
+  SELECT 'arrived_at', count(*), count(*) - count(arrived_at), count(DISTINCT arrived_at),
+         strftime(timezone('UTC', min(arrived_at)), '%Y-%m-%d %H:%M:%S.%f'),
+         strftime(timezone('UTC', max(arrived_at)), '%Y-%m-%d %H:%M:%S.%f') FROM landing_txn"""]
+)

@@ -238,3 +238,12 @@ SELECT CAST(date_trunc('month', transaction_timestamp) AS DATE) AS month, wareho
        CAST(sum(quantity) AS DECIMAL(38,2)) AS total_quantity,
        CAST(sum(quantity * unit_cost) AS DECIMAL(38,6)) AS total_value, count(*) AS n_transactions
 FROM fact GROUP BY 1, 2"""
+
+RECLUSTER_FACT_SQL = "WITH " + FACT_CTE + """
+SELECT transaction_id, transaction_timestamp, warehouse_id, product_id, sku, supplier_id, transaction_type,
+       quantity, unit_cost, total_value, source_system FROM fact"""
+
+ARCHIVE_COLD_HISTORY_SQL = "WITH " + FACT_CTE + """
+SELECT transaction_id, transaction_timestamp, warehouse_id, product_id, quantity, unit_cost,
+       CASE WHEN transaction_timestamp < TIMESTAMP '2022-01-01 00:00:00' THEN 'cold' ELSE 'hot' END AS tier
+FROM fact"""

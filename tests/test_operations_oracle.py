@@ -36,3 +36,22 @@ def test_matches_sql(spark, data_dir, job, query, ordered, scale):
 
     root = os.path.join(data_dir, scale)
     assert_same_rows(job(spark, root), root, query, ordered=ordered)
+
+
+def test_schema_and_profile_match_sql(spark, data_dir):
+    import os
+
+    root = os.path.join(data_dir, "sf0.01")
+    assert_same_rows(checks.check_schema(spark, root), root, sql.CHECK_SCHEMA_SQL)
+    assert_same_rows(checks.profile_table(spark, root), root, sql.PROFILE_TABLE_SQL)
+
+
+def test_recluster_and_tiers_match_sql(spark, data_dir):
+    import os
+
+    from shelfstack.plans import tables
+    from shelfstack.plans import warehouse_sql
+
+    root = os.path.join(data_dir, "sf0.001")
+    assert_same_rows(tables.recluster_fact(spark, root), root, warehouse_sql.RECLUSTER_FACT_SQL)
+    assert_same_rows(tables.archive_cold_history(spark, root), root, warehouse_sql.ARCHIVE_COLD_HISTORY_SQL)
