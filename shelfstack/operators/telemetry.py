@@ -19,16 +19,23 @@ TEMP_NAME_FRAGMENTS = ["temp", "worktable", "internal"]
 CONFLICT_PATTERN = "%serializ%"
 
 
-def _round_half_up_2(x: F.Column) -> F.Column:
-    return F.round(x.cast("decimal(38,10)"), 2).cast("double")
+def ratio_half_up(num: F.Column, den: F.Column, scale: int = 2) -> F.Column:
+    """``num / den`` rounded half up to ``scale`` decimals, exactly, as DOUBLE.
+
+    The rounding is done in integer arithmetic, so no earlier rounding of the
+    quotient can move a value across a half-way point.  Non-negative inputs.
+    """
+    k = 10**scale
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    whole = F.floor((n * F.lit(2 * k) + d) / (d * F.lit(2))).cast("decimal(38,0)")
+    exact = F.when((whole * d * 2 - d) <= n * F.lit(2 * k), whole).otherwise(whole - 1)
+    return (exact / F.lit(k)).cast("double")
 
 
 def disk_usage(disks: DataFrame) -> DataFrame:
     """Used share of each disk, fullest first; NULL for a zero capacity."""
-    pct = F.when(
-        F.col("capacity") != 0,
-        _round_half_up_2(F.col("used").cast("decimal(38,0)") * 100 / F.col("capacity").cast("decimal(38,0)")),
-    )
+    pct = F.when(F.col("capacity") != 0, ratio_half_up(F.col("used") * 100, F.col("capacity")))
     return disks.select("node", "diskno", "used", "capacity", pct.alias("percent_used")).orderBy(
         F.col("percent_used").desc_nulls_last(), "node", "diskno"
     )
@@ -40,7 +47,7 @@ def user_tables(tables: DataFrame) -> DataFrame:
 
 def largest_tables(tables: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest user tables, in MB and GB."""
-    size_gb = _round_half_up_2(F.col("size_mb").cast("decimal(38,0)") / 1024)
+    size_gb = ratio_half_up(F.col("size_mb"), F.lit(1024))
     return (
         user_tables(tables)
         .orderBy(F.col("size_mb").desc(), "table_id")

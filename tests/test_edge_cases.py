@@ -153,3 +153,18 @@ def test_profile_counts(spark):
     got = {r.column_name: r for r in quality.profile_table(df).collect()}
     assert (got["s"].null_count, got["s"].distinct_count, got["s"].min_value, got["s"].max_value) == (1, 3, "a", "b")
     assert got["t"].total_rows == 4 and got["t"].distinct_count == 2
+
+
+def test_ratio_rounding_is_exact_half_up(spark):
+    import random
+    from fractions import Fraction
+
+    random.seed(7)
+    rows = [(random.randint(0, 3_000_000), random.randint(1, 3_000_000)) for _ in range(2000)]
+    rows += [(12_800, 102_400), (1, 8), (5, 1000), (0, 7), (1, 3)]
+    df = spark.createDataFrame(rows, "n long, d long")
+    got = df.select("n", "d", telemetry.ratio_half_up(F.col("n"), F.col("d")).alias("r")).collect()
+    for r in got:
+        q = Fraction(r.n, r.d) * 100
+        want = int(q) + (1 if q - int(q) >= Fraction(1, 2) else 0)
+        assert abs(r.r - want / 100) < 1e-12, (r.n, r.d, r.r)
