@@ -13,10 +13,11 @@ arrival order, so a late UPDATE stamped before a DELETE never revives a key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstack.functions.parsing import utc_date
+from shelfstack.operators.ordered import previous_in_key
 from shelfstack.operators.silver import dedupe_latest
 from shelfstack.session import broadcast_if_small
 
@@ -193,17 +194,14 @@ def anomaly_alerts(events: DataFrame, max_jump: int = MAX_JUMP) -> DataFrame:
     """INSERT/UPDATE events whose level moves more than ``max_jump`` from the key's previous event.
 
     Defined on event-time order per key (ts, then seq NULL first, then
-    offset); a preceding DELETE resets the comparison.
+    offset); a preceding DELETE resets the comparison.  The previous event is
+    found without sending a whole key to one task.
     """
-    w = Window.partitionBy(*KEY).orderBy(F.col("ts"), F.col("seq").asc_nulls_first(), F.col("record_id"))
-    with_prev = events.select(
-        "record_id", "wh", "sku", "ts", "op", "qty",
-        F.lag("op").over(w).alias("prev_op"), F.lag("qty").over(w).alias("prev_qty"),
-    )
+    with_prev = previous_in_key(events, KEY, ["ts", "seq", "record_id"], ["op", "qty"])
     jump = F.col("qty") - F.col("prev_qty")
     return with_prev.where(
         F.col("op").isin("INSERT", "UPDATE")
-        & F.col("prev_op").isNotNull()
+        & F.col("has_prev")
         & (F.col("prev_op") != "DELETE")
         & (F.abs(jump) > max_jump)
     ).select("record_id", "wh", "sku", "ts", "prev_qty", "qty", jump.cast("int").alias("jump"))
@@ -266,10 +264,9 @@ def changes_as_movements(events: DataFrame, products: DataFrame) -> DataFrame:
     to products through the lower-cased dimension SKU; unmatched SKUs keep a
     NULL product and are flagged like any incomplete row.
     """
-    w = Window.partitionBy(*KEY).orderBy(F.col("ts"), F.col("seq").asc_nulls_first(), F.col("record_id"))
-    level = F.when(F.col("op") == "DELETE", F.lit(0)).otherwise(F.col("qty"))
-    prev = F.coalesce(F.lag(level).over(w), F.lit(0))
-    moves = events.select("*", (level - prev).alias("_delta"))
+    leveled = events.withColumn("_level", F.when(F.col("op") == "DELETE", F.lit(0)).otherwise(F.col("qty")))
+    with_prev = previous_in_key(leveled, KEY, ["ts", "seq", "record_id"], ["_level"])
+    moves = with_prev.withColumn("_delta", F.col("_level") - F.coalesce(F.col("prev__level"), F.lit(0)))
     pr = products.select(F.lower("sku").alias("sku"), "product_id").dropDuplicates(["sku"])
     rows = moves.join(broadcast_if_small(pr), "sku", "left")
     from shelfstack.functions.parsing import utc_hour

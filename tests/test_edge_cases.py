@@ -168,3 +168,24 @@ def test_ratio_rounding_is_exact_half_up(spark):
         q = Fraction(r.n, r.d) * 100
         want = int(q) + (1 if q - int(q) >= Fraction(1, 2) else 0)
         assert abs(r.r - want / 100) < 1e-12, (r.n, r.d, r.r)
+
+
+def test_previous_in_key_matches_a_plain_window_with_a_hot_key(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from shelfstack.operators.ordered import previous_in_key
+
+    random.seed(3)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 else f"k{i % 17}"  # one key holds two thirds of the rows
+        seq = None if i % 11 == 0 else random.randint(0, 5)
+        rows.append((key, random.randint(0, 50), seq, i, random.randint(0, 1000)))
+    df = spark.createDataFrame(rows, "k string, ts int, seq int, rid int, v int")
+    got = previous_in_key(df, ["k"], ["ts", "seq", "rid"], ["v"], num_partitions=7)
+    w = Window.partitionBy("k").orderBy("ts", "seq", "rid")
+    want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("rid").over(w).isNotNull().alias("has_prev"))
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert got.count() == want.count()
