@@ -189,3 +189,31 @@ def test_previous_in_key_matches_a_plain_window_with_a_hot_key(spark):
     want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("rid").over(w).isNotNull().alias("has_prev"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert got.count() == want.count()
+
+
+def test_cross_day_merge_is_order_free_and_idempotent(spark, sf_small):
+    import tempfile
+    import uuid
+
+    from shelfstack.operators import incremental
+    from shelfstack.plans import common
+
+    # The first 90 arrival days: late rows reach back up to 40 days, so they cross days.
+    all_days = sorted(r[0] for r in common.silver(spark, sf_small).select("ingestion_date").distinct().collect())
+    days = all_days[:90]
+    silver = common.silver(spark, sf_small).where(F.col("ingestion_date").isin(days)).persist()
+    thirds = [days[: len(days) // 3], days[len(days) // 3: 2 * len(days) // 3], days[2 * len(days) // 3:]]
+
+    def run(order):
+        work = tempfile.mkdtemp(prefix="merge-law-")
+        table = f"merged_{uuid.uuid4().hex[:8]}"
+        for part in order:
+            incremental.merge_silver_days(spark, table, silver.where(F.col("ingestion_date").isin(part)), work, f"{work}/log")
+        return spark.table(table)
+
+    forward = run(thirds)
+    backward = run([thirds[2], thirds[0], thirds[0], thirds[1]])
+    rebuilt = merge_latest(silver)
+    for got in (forward, backward):
+        assert got.select(*rebuilt.columns).exceptAll(rebuilt).count() == 0
+        assert rebuilt.exceptAll(got.select(*rebuilt.columns)).count() == 0
