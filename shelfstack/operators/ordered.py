@@ -45,3 +45,26 @@ def previous_in_key(df: DataFrame, keys: list[str], order: list[str], carry: lis
         *[F.when(first, F.col("_from_before")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry],
         F.when(first, F.col("_from_before").isNotNull()).otherwise(F.lit(True)).alias("has_prev"),
     )
+
+
+def following_min(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the least ``value`` over the current and all later rows of the key.
+
+    Same layout as ``previous_in_key``: a suffix minimum inside each task,
+    combined with the least value of the key's segments in later tasks.
+    NULL values are ignored.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    local = laid.withColumn("_local_min", F.min(value).over(inside))
+    segments = laid.groupBy("_part", *keys).agg(F.min(value).alias("_seg_min"))
+    later = Window.partitionBy(*keys).orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    carried = segments.select("_part", *keys, F.min("_seg_min").over(later).alias("_later_min"))
+    joined = local.join(carried, ["_part", *keys], "left")
+    best = F.when(F.col("_later_min").isNull(), F.col("_local_min")).when(
+        F.col("_local_min").isNull(), F.col("_later_min")
+    ).otherwise(F.least("_local_min", "_later_min"))
+    return joined.select(*df.columns, best.alias(out))

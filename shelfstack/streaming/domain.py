@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstack.functions.parsing import hours_between, minutes_between, utc_month
+from shelfstack.operators.ordered import following_min
 from shelfstack.operators.silver import dedupe_latest, latest_first
 from shelfstack.session import broadcast_if_small
 
@@ -50,26 +51,33 @@ def net_movements(typed: DataFrame) -> DataFrame:
 def match_deliveries(events: DataFrame, max_transit_days: int = MAX_TRANSIT_DAYS) -> DataFrame:
     """Each delivery's shipment paired with its receipt, with the transit time.
 
-    Shipments and receipts join on ``delivery_id`` with the receipt between
-    the shipment and ``max_transit_days`` after it; of several qualifying
-    pairs the earliest shipment, then the earliest receipt, is kept.
+    A receipt qualifies for a shipment of the same delivery when it lies
+    between the shipment and ``max_transit_days`` after it.  Of several
+    qualifying pairs the earliest shipment, then the earliest receipt, is
+    kept.  Events of a delivery are put in time order (a shipment before a
+    receipt at the same instant) and each shipment looks up the earliest
+    receipt at or after it, so no delivery's events are ever paired all
+    against all.
     """
     once = events.dropDuplicates(["event_id"])
     kind = F.lower(F.trim("kind"))
-    ship = once.where(kind == "shipment").select(
-        "delivery_id", "supplier_id", "warehouse_id", F.col("ts").alias("shipped_at"), F.col("quantity").alias("shipped_qty")
+    rows = once.where(kind.isin("shipment", "receipt")).select(
+        "delivery_id", "supplier_id", "warehouse_id", "ts", "quantity", "event_id",
+        F.when(kind == "shipment", 0).otherwise(1).alias("kind_rank"),
+        F.when(kind == "receipt", F.struct(F.col("ts").alias("at"), F.col("quantity").alias("qty"))).alias("receipt"),
     )
-    recv = once.where(kind == "receipt").select(
-        "delivery_id", F.col("ts").alias("received_at"), F.col("quantity").alias("received_qty")
+    looked_up = following_min(rows, ["delivery_id"], ["ts", "kind_rank", "event_id"], "receipt", "next_receipt")
+    qualifying = looked_up.where(
+        (F.col("kind_rank") == 0)
+        & F.col("next_receipt").isNotNull()
+        & (F.col("next_receipt.at") <= F.col("ts") + F.make_dt_interval(days=F.lit(max_transit_days)))
     )
-    pairs = ship.join(recv, "delivery_id", "inner").where(
-        (F.col("received_at") >= F.col("shipped_at"))
-        & (F.col("received_at") <= F.col("shipped_at") + F.make_dt_interval(days=F.lit(max_transit_days)))
-    )
-    best = pairs.groupBy("delivery_id").agg(
+    best = qualifying.groupBy("delivery_id").agg(
         F.min_by(
-            F.struct("supplier_id", "warehouse_id", "shipped_at", "received_at", "shipped_qty", "received_qty"),
-            F.struct("shipped_at", "received_at"),
+            F.struct("supplier_id", "warehouse_id", F.col("ts").alias("shipped_at"),
+                     F.col("next_receipt.at").alias("received_at"), F.col("quantity").alias("shipped_qty"),
+                     F.col("next_receipt.qty").alias("received_qty")),
+            F.struct("ts", "next_receipt.at"),
         ).alias("p")
     )
     return best.select(

@@ -217,3 +217,26 @@ def test_cross_day_merge_is_order_free_and_idempotent(spark, sf_small):
     for got in (forward, backward):
         assert got.select(*rebuilt.columns).exceptAll(rebuilt).count() == 0
         assert rebuilt.exceptAll(got.select(*rebuilt.columns)).count() == 0
+
+
+def test_following_min_matches_brute_force_with_a_hot_key(spark):
+    import random
+
+    from shelfstack.operators.ordered import following_min
+
+    random.seed(5)
+    rows = []
+    for i in range(2000):
+        key = "hot" if i % 4 else f"k{i % 13}"  # one key holds three quarters of the rows
+        value = None if i % 9 == 0 else random.randint(0, 10_000)
+        rows.append((key, random.randint(0, 300), i, value))
+    df = spark.createDataFrame(rows, "k string, ts int, rid int, v int")
+    got = {r.rid: r.m for r in following_min(df, ["k"], ["ts", "rid"], "v", "m", num_partitions=6).collect()}
+    by_key: dict[str, list] = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for key_rows in by_key.values():
+        key_rows.sort(key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(key_rows):
+            later = [x[3] for x in key_rows[i:] if x[3] is not None]
+            assert got[r[2]] == (min(later) if later else None)
