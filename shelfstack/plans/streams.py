@@ -14,6 +14,7 @@ from shelfstack.operators import lifecycle
 from shelfstack.plans import common
 from shelfstack.session import new_work_dir, table_path
 from shelfstack.sources.catalog import CDC_FEED, DELIVERIES, FULFILLMENT, LANDING, read_table
+from shelfstack.operators.silver import landing_as_bronze, typed_rows
 from shelfstack.streaming import cdc, domain, jobs
 
 # Replay point of the historical state and clock of changelog compaction.
@@ -163,36 +164,55 @@ def apply_retention(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "deliveries")
+    stream = jobs.read_table_stream(spark, table_path(root, DELIVERIES))
+    jobs.run(jobs.deliveries_consumer(stream, work, f"{work}/_checkpoint"))
+    return jobs.read_matches(spark, work).select(
+        "delivery_id", "supplier_id", "warehouse_id", "shipped_at", "received_at", "transit_hours",
+        "shipped_qty", "received_qty",
+    )
+
+
+def _fulfillment(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "fulfillment")
+    stream = jobs.read_table_stream(spark, table_path(root, FULFILLMENT))
+    jobs.run(jobs.fulfillment_consumer(stream, f"{work}/orders", f"{work}/_checkpoint"))
+    return jobs.read_fulfillment(spark, f"{work}/orders")
+
+
 def net_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Net receipts, picks and adjustments per warehouse and product."""
+    """Net receipts, picks and adjustments per warehouse and product, from the landing stream."""
     common.start(spark)
-    return domain.net_movements(common.typed(spark, root)).select(
+    work = new_work_dir(spark, "net_movements")
+    landing_stream = jobs.read_table_stream(spark, table_path(root, LANDING))
+    typed = typed_rows(landing_as_bronze(landing_stream), common.warehouses(spark, root))
+    jobs.run(jobs.movements_consumer(typed, f"{work}/versions", f"{work}/_checkpoint"))
+    return jobs.read_movements(spark, f"{work}/versions").select(
         "warehouse_id", "product_id", "received", "picked", "adjusted", "net"
     )
 
 
 def match_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments paired with their receipts, from the delivery stream."""
     common.start(spark)
-    return domain.match_deliveries(read_table(spark, root, DELIVERIES))
+    return _deliveries(spark, root)
 
 
 def supplier_transit_stats(spark: SparkSession, root: str) -> DataFrame:
     common.start(spark)
-    return domain.supplier_transit_stats(
-        domain.match_deliveries(read_table(spark, root, DELIVERIES)), common.suppliers(spark, root)
-    )
+    return domain.supplier_transit_stats(_deliveries(spark, root), common.suppliers(spark, root))
 
 
 def fulfillment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's furthest stage and stage times, from the fulfilment stream."""
     common.start(spark)
-    return domain.fulfillment_status(read_table(spark, root, FULFILLMENT))
+    return _fulfillment(spark, root)
 
 
 def fulfillment_by_warehouse_month(spark: SparkSession, root: str) -> DataFrame:
     common.start(spark)
-    return domain.fulfillment_by_warehouse_month(
-        domain.fulfillment_status(read_table(spark, root, FULFILLMENT)), common.warehouses(spark, root)
-    )
+    return domain.fulfillment_by_warehouse_month(_fulfillment(spark, root), common.warehouses(spark, root))
 
 
 def apply_cdc_to_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -21,11 +21,12 @@ STAGES = ["pick", "pack", "ship", "deliver"]
 MAX_TRANSIT_DAYS = 90
 
 
-def net_movements(typed: DataFrame) -> DataFrame:
-    """Received, picked and adjusted quantity per warehouse and product.
+def latest_complete_versions(typed: DataFrame) -> DataFrame:
+    """Each transaction's latest-ingested complete version (incomplete rows ignored).
 
-    Incomplete rows are ignored; of the remaining versions of a transaction
-    the latest-ingested one counts, so a correction replaces its original.
+    An aggregation keyed by transaction id (partial before the shuffle), so
+    it also runs as a streaming aggregation whose state holds one version
+    per id.  Ties in ingestion time break as in silver.
     """
     valid = typed.where(
         F.col("transaction_id").isNotNull()
@@ -34,7 +35,18 @@ def net_movements(typed: DataFrame) -> DataFrame:
         & F.col("quantity").isNotNull()
         & F.col("transaction_type").isin(*MOVEMENT_TYPES)
     )
-    latest = dedupe_latest(valid, ["transaction_id"], latest_first())
+    # Greatest first by these columns, NULLs lowest: the silver tie-break order.
+    order = F.struct(
+        "ingestion_timestamp", "source_file", "transaction_id", "transaction_timestamp", "warehouse_id",
+        "product_id", "sku", "transaction_type", "quantity", "unit_price", "currency", "source_system", "batch_id",
+    )
+    return valid.groupBy("transaction_id").agg(
+        F.max_by(F.struct("warehouse_id", "product_id", "transaction_type", "quantity"), order).alias("v")
+    ).select("transaction_id", "v.warehouse_id", "v.product_id", "v.transaction_type", "v.quantity")
+
+
+def movement_totals(latest: DataFrame) -> DataFrame:
+    """Received, picked and adjusted quantity and the net per warehouse and product."""
     t, q = F.col("transaction_type"), F.col("quantity")
 
     def total(kind: str):
@@ -48,6 +60,15 @@ def net_movements(typed: DataFrame) -> DataFrame:
     )
 
 
+def net_movements(typed: DataFrame) -> DataFrame:
+    """Received, picked and adjusted quantity per warehouse and product.
+
+    Incomplete rows are ignored; of the remaining versions of a transaction
+    the latest-ingested one counts, so a correction replaces its original.
+    """
+    return movement_totals(latest_complete_versions(typed))
+
+
 def match_deliveries(events: DataFrame, max_transit_days: int = MAX_TRANSIT_DAYS) -> DataFrame:
     """Each delivery's shipment paired with its receipt, with the transit time.
 
@@ -102,22 +123,28 @@ def supplier_transit_stats(matches: DataFrame, suppliers: DataFrame) -> DataFram
     )
 
 
-def fulfillment_status(events: DataFrame) -> DataFrame:
-    """Each order's furthest stage, first time at each stage, and minutes between stages."""
-    once = events.dropDuplicates(["event_id"])
+def order_stage_times(events: DataFrame) -> DataFrame:
+    """Per order: warehouse, furthest stage rank and first time at each stage.
+
+    Only minima and maxima are taken, so a redelivered event changes
+    nothing; this also runs as a streaming aggregation.
+    """
     stage = F.lower(F.trim("stage"))
     rank = F.array_position(F.array(*[F.lit(s) for s in STAGES]), stage)
-    firsts = {s: F.min(F.when(stage == s, F.col("ts"))).alias(f"{s}_at") for s in STAGES}
-    per_order = once.groupBy("order_id").agg(
+    return events.groupBy("order_id").agg(
         F.min("warehouse_id").alias("warehouse_id"),
-        F.max(F.when(rank > 0, rank)).alias("_rank"),
-        *firsts.values(),
+        F.max(F.when(rank > 0, rank)).alias("stage_rank"),
+        *[F.min(F.when(stage == s, F.col("ts"))).alias(f"{s}_at") for s in STAGES],
     )
+
+
+def stage_durations(per_order: DataFrame) -> DataFrame:
+    """Furthest stage name and minutes between consecutive stages."""
     names = F.array(*[F.lit(s) for s in STAGES])
     return per_order.select(
         "order_id",
         "warehouse_id",
-        F.when(F.col("_rank").isNotNull(), F.element_at(names, F.col("_rank").cast("int"))).alias("furthest_stage"),
+        F.when(F.col("stage_rank").isNotNull(), F.element_at(names, F.col("stage_rank").cast("int"))).alias("furthest_stage"),
         "pick_at", "pack_at", "ship_at", "deliver_at",
         minutes_between("pack_at", "pick_at").alias("pick_to_pack_min"),
         minutes_between("ship_at", "pack_at").alias("pack_to_ship_min"),
@@ -125,6 +152,11 @@ def fulfillment_status(events: DataFrame) -> DataFrame:
     )
 
 
+def fulfillment_status(events: DataFrame) -> DataFrame:
+    """Each order's furthest stage, first time at each stage, and minutes between stages."""
+    return stage_durations(order_stage_times(events))
+
+
 def fulfillment_by_warehouse_month(status: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Orders started and delivered per warehouse and pick month, with mean pick-to-delivery hours."""
     started = status.where(F.col("pick_at").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstack.session import is_directory
-from shelfstack.streaming import cdc
+from shelfstack.streaming import cdc, domain
 from shelfstack.streaming.sinks import latest_by_batch, read_batches, write_batch
 
 # Redeliveries of an event arrive within this delay of its first copy.
@@ -162,3 +162,67 @@ def kpi_consumer(raw_stream: DataFrame, out: str, checkpoint: str, size: str):
 
 def read_kpis(spark: SparkSession, out: str) -> DataFrame:
     return latest_by_batch(read_batches(spark, out), ["window_start", "wh"])
+
+
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Any stored table's files as a stream of its rows."""
+    return read_feed_stream(spark, path)
+
+
+def _upsert_aggregate(agg: DataFrame, out: str, checkpoint: str):
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    return (
+        agg.writeStream.foreachBatch(upsert)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def fulfillment_consumer(events: DataFrame, out: str, checkpoint: str):
+    """Per-order stage times as a streaming aggregation; changed orders are upserted."""
+    return _upsert_aggregate(domain.order_stage_times(events), out, checkpoint)
+
+
+def read_fulfillment(spark: SparkSession, out: str) -> DataFrame:
+    return domain.stage_durations(latest_by_batch(read_batches(spark, out), ["order_id"]))
+
+
+def movements_consumer(typed: DataFrame, out: str, checkpoint: str):
+    """Latest complete version per transaction as a streaming aggregation."""
+    return _upsert_aggregate(domain.latest_complete_versions(typed), out, checkpoint)
+
+
+def read_movements(spark: SparkSession, out: str) -> DataFrame:
+    return domain.movement_totals(latest_by_batch(read_batches(spark, out), ["transaction_id"]))
+
+
+def deliveries_consumer(events: DataFrame, out: str, checkpoint: str):
+    """Store each batch's delivery events, then re-match only the deliveries it touched.
+
+    A delivery's match can only improve as events arrive, so the newest
+    match per delivery is the answer; replays overwrite their own batch.
+    """
+    spark = events.sparkSession
+    stored, matches = f"{out}/events", f"{out}/matches"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, stored, batch_id)
+        touched = batch.select("delivery_id").distinct()
+        history = read_batches(spark, stored).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        relevant = history.join(touched, "delivery_id", "left_semi")
+        write_batch(domain.match_deliveries(relevant), matches, batch_id)
+
+    return (
+        events.writeStream.foreachBatch(step)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_matches(spark: SparkSession, out: str) -> DataFrame:
+    return latest_by_batch(read_batches(spark, f"{out}/matches"), ["delivery_id"])
