@@ -68,3 +68,24 @@ def following_min(df: DataFrame, keys: list[str], order: list[str], value: str,
         F.col("_local_min").isNull(), F.col("_later_min")
     ).otherwise(F.least("_local_min", "_later_min"))
     return joined.select(*df.columns, best.alias(out))
+
+
+def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: how many rows of the key with ``flag`` true come strictly before each row.
+
+    Rows are range-partitioned on (key, order); each task counts locally and
+    adds the flagged rows of the key in earlier tasks.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    flagged = F.when(F.col(flag), 1).otherwise(0)
+    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = laid.withColumn("_local", F.coalesce(F.sum(flagged).over(inside), F.lit(0)))
+    segments = laid.groupBy("_part", *keys).agg(F.sum(flagged).alias("_seg"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.select("_part", *keys, F.coalesce(F.sum("_seg").over(earlier), F.lit(0)).alias("_offset"))
+    return local.join(offsets, ["_part", *keys], "left").select(
+        *df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(out)
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstack.functions.parsing import utc_date
+from shelfstack.operators.ordered import running_count
 
 # Catalog schemas that never hold user tables.
 SYSTEM_SCHEMAS = ["pg_catalog", "information_schema"]
@@ -151,36 +152,42 @@ def recent_error_count(queries: DataFrame, as_of: str, minutes: int = 30) -> Dat
     ).agg(F.count(F.lit(1)).alias("n_errors"))
 
 
-def overlapping_writers(writes: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """Pairs of writers of the same table whose intervals overlap.
+def overlapping_writers(writes: DataFrame) -> DataFrame:
+    """Pairs of writers of the same table whose intervals overlap (touching ends do not).
 
-    Intervals are cut into fixed time buckets and joined on (table, bucket),
-    so only writers active in the same bucket are compared, never every pair
-    of a table's writers.  A pair is reported once, from the bucket holding
-    the start of the overlap.
+    Of two overlapping writers, the one later in (start, query) order starts
+    inside the other's interval.  Each writer gets its position in that
+    order and the number of the table's writers starting before its end;
+    the writers between the two positions are exactly those starting inside
+    its interval, and only they are joined to it.  The work is proportional
+    to the pairs found, never to all pairs of a table's writers, and the
+    positions are computed without sending a busy table to one task.
     """
-    micros = bucket_minutes * 60_000_000
-    first = F.floor(F.unix_micros("starttime") / F.lit(micros)).cast("bigint")
-    last = F.floor(F.unix_micros("endtime") / F.lit(micros)).cast("bigint")
-    w = (
-        writes.where(F.col("target_table").isNotNull() & (F.col("starttime") <= F.col("endtime")))
-        .select("query", "target_table", "starttime", "endtime", F.explode(F.sequence(first, last)).alias("bucket"))
+    w = writes.where(F.col("target_table").isNotNull() & (F.col("starttime") <= F.col("endtime"))).select(
+        "query", "target_table", "starttime", "endtime"
+    )
+    # Writers sort by start; the probe of a writer's end sorts before writers starting at that instant.
+    rows = w.select("target_table", F.col("starttime").alias("t"), F.lit(1).alias("kind"), "query",
+                    F.lit(True).alias("is_writer"))
+    probes = w.select("target_table", F.col("endtime").alias("t"), F.lit(0).alias("kind"), "query",
+                      F.lit(False).alias("is_writer"))
+    counted = running_count(rows.unionByName(probes), ["target_table"], ["t", "kind", "query"], "is_writer", "pos")
+    position = counted.where("is_writer").select("target_table", "query", "pos")
+    end_rank = counted.where(~F.col("is_writer")).select("target_table", "query", F.col("pos").alias("end_pos"))
+    ranked = w.join(position, ["target_table", "query"]).join(end_rank, ["target_table", "query"])
+    candidates = ranked.where(F.col("end_pos") > F.col("pos") + 1).select(
+        "target_table", F.col("query").alias("q1"), F.col("starttime").alias("s1"), F.col("endtime").alias("e1"),
+        F.explode(F.sequence(F.col("pos") + 1, F.col("end_pos") - 1)).alias("pos"),
+    )
+    other = ranked.select("target_table", "pos", F.col("query").alias("q2"), F.col("starttime").alias("s2"),
+                          F.col("endtime").alias("e2"))
+    pairs = candidates.join(other, ["target_table", "pos"]).where(
+        (F.col("s1") < F.col("e2")) & (F.col("s2") < F.col("e1")) & (F.col("q1") != F.col("q2"))
     )
-    a = w.alias("a")
-    b = w.alias("b")
-    overlap_start = F.greatest(F.col("a.starttime"), F.col("b.starttime"))
-    pairs = a.join(
-        b,
-        (F.col("a.target_table") == F.col("b.target_table"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.query") < F.col("b.query"))
-        & (F.col("a.starttime") < F.col("b.endtime"))
-        & (F.col("b.starttime") < F.col("a.endtime")),
-    ).where(F.floor(F.unix_micros(overlap_start) / F.lit(micros)) == F.col("a.bucket"))
     return pairs.select(
-        F.col("a.query").alias("query_a"),
-        F.col("b.query").alias("query_b"),
-        F.col("a.target_table").alias("target_table"),
-        overlap_start.alias("overlap_start"),
-        F.least(F.col("a.endtime"), F.col("b.endtime")).alias("overlap_end"),
+        F.least("q1", "q2").alias("query_a"),
+        F.greatest("q1", "q2").alias("query_b"),
+        "target_table",
+        F.greatest("s1", "s2").alias("overlap_start"),
+        F.least("e1", "e2").alias("overlap_end"),
     )

@@ -240,3 +240,25 @@ def test_following_min_matches_brute_force_with_a_hot_key(spark):
         for i, r in enumerate(key_rows):
             later = [x[3] for x in key_rows[i:] if x[3] is not None]
             assert got[r[2]] == (min(later) if later else None)
+
+
+def test_overlapping_writers_matches_brute_force_on_a_busy_table(spark):
+    import random
+
+    random.seed(11)
+    base = dt.datetime(2024, 12, 31, 18)
+    rows = []
+    for q in range(400):
+        table = "hot" if q % 4 else random.choice(["a", "b", None])  # most writes hit one table
+        start = base + dt.timedelta(seconds=random.randint(0, 6 * 3600))
+        length = dt.timedelta(seconds=random.choice([0, 1, 30, 600, 3600]))
+        rows.append((q, table, start, start + length))
+    rows.append((1000, "hot", base, base))  # zero-length writes at the same instant
+    rows.append((1001, "hot", base, base + dt.timedelta(seconds=5)))
+    w = spark.createDataFrame(rows, "query bigint, target_table string, starttime timestamp, endtime timestamp")
+    got = sorted(tuple(r) for r in telemetry.overlapping_writers(w).collect())
+    brute = sorted(
+        (a[0], b[0], a[1], max(a[2], b[2]), min(a[3], b[3])) for a in rows for b in rows
+        if a[1] is not None and a[1] == b[1] and a[0] < b[0] and a[2] < b[3] and b[2] < a[3]
+    )
+    assert got == brute
