@@ -146,3 +146,41 @@ def build_dim_date(
 
 def with_event_date(df: DataFrame, ts: str = "transaction_timestamp", name: str = "event_date") -> DataFrame:
     return df.withColumn(name, utc_date(ts))
+
+
+# Declared shapes of the dimension tables: (column, type, nullable, max length).
+DIMENSION_SHAPES = {
+    "dim_warehouses": [
+        ("warehouse_id", "int", False, None), ("warehouse_name", "string", False, None),
+        ("location", "string", False, 50), ("region", "string", False, 30),
+        ("capacity", "decimal(18,2)", False, None),
+    ],
+    "dim_products": [
+        ("product_id", "int", False, None), ("sku", "string", False, 50),
+        ("product_category", "string", False, 30), ("subcategory", "string", False, 30),
+        ("brand", "string", False, 30), ("supplier_id", "int", False, None),
+    ],
+    "dim_suppliers": [
+        ("supplier_id", "int", False, None), ("supplier_name", "string", False, 100),
+        ("country", "string", False, 50), ("rating", "decimal(3,2)", True, None),
+        ("status", "string", False, 20), ("created_date", "date", False, None),
+    ],
+}
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Load rows into a declared dimension shape.
+
+    Each declared column is cast with ``try_cast`` (a bad value becomes
+    NULL); rows that then break a NOT NULL column or a declared length are
+    left out, so the result always fits the declaration.
+    """
+    shape = DIMENSION_SHAPES[table]
+    typed = df.select(*[F.col(c).try_cast(t).alias(c) for c, t, _, _ in shape])
+    keep = F.lit(True)
+    for c, t, nullable, max_len in shape:
+        if not nullable:
+            keep = keep & F.col(c).isNotNull()
+        if max_len is not None:
+            keep = keep & (F.col(c).isNull() | (F.length(c) <= max_len))
+    return typed.where(keep)

@@ -262,3 +262,29 @@ def test_overlapping_writers_matches_brute_force_on_a_busy_table(spark):
         if a[1] is not None and a[1] == b[1] and a[0] < b[0] and a[2] < b[3] and b[2] < a[3]
     )
     assert got == brute
+
+
+def test_conform_keeps_only_rows_that_fit_the_declaration(spark):
+    from shelfstack.operators.star import conform
+
+    rows = [("1", "Rome", "IT", "Europe", "10.5"), ("x", "Oslo", "NO", "Europe", "1"),
+            ("3", "Lima", "P" * 60, "Latin America", "2"), ("4", "Kyiv", "UA", "Europe", None)]
+    df = spark.createDataFrame(rows, "warehouse_id string, warehouse_name string, location string, region string, capacity string")
+    out = conform(df, "dim_warehouses").collect()
+    assert [(r.warehouse_id, r.capacity) for r in out] == [(1, Decimal("10.50"))]
+
+
+def test_snake_case_columns(spark):
+    from shelfstack.operators.silver import snake_case_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "`Transaction ID` int, `warehouseId` int, `unit-price` int")
+    assert snake_case_columns(df).columns == ["transaction_id", "warehouse_id", "unit_price"]
+
+
+def test_analyze_table_records_statistics(spark, tmp_path):
+    from shelfstack.operators.quality import analyze_table
+
+    spark.range(10).write.parquet(str(tmp_path / "t"))
+    spark.catalog.createTable("analyze_probe", path=str(tmp_path / "t"), source="parquet")
+    rows = {r.col_name: r.data_type for r in analyze_table(spark, "analyze_probe").collect()}
+    assert "Statistics" in rows and "10 rows" in rows["Statistics"]
