@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfstack.session import is_directory
 from shelfstack.streaming import cdc, domain
-from shelfstack.streaming.sinks import latest_by_batch, read_batches, write_batch
+from shelfstack.streaming.sinks import latest_by_batch, read_batches, read_latest, upsert_batch, write_batch
 
 # Redeliveries of an event arrive within this delay of its first copy.
 REDELIVERY_WINDOW = "15 minutes"
@@ -122,7 +122,7 @@ def state_consumer(raw_stream: DataFrame, out: str, checkpoint: str):
     ).select(*cdc.KEY, "e.op", "e.qty", "e.ts", "e.seq", "e.record_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        upsert_batch(batch, out, batch_id, cdc.KEY)
 
     return (
         winners.writeStream.foreachBatch(upsert)
@@ -135,8 +135,7 @@ def state_consumer(raw_stream: DataFrame, out: str, checkpoint: str):
 
 def read_state(spark: SparkSession, out: str) -> DataFrame:
     """Current stock per key from the state table (tombstones hidden)."""
-    rows = read_batches(spark, out)
-    return cdc.current_state(rows.drop("batch_id"))
+    return cdc.current_state(read_latest(spark, out, cdc.KEY))
 
 
 def kpi_consumer(raw_stream: DataFrame, out: str, checkpoint: str, size: str):
@@ -149,7 +148,7 @@ def kpi_consumer(raw_stream: DataFrame, out: str, checkpoint: str, size: str):
     kpis = cdc.windowed_kpis(cdc.decode_cdc(raw_stream).withWatermark("ts", KPI_LATENESS), size)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        upsert_batch(batch, out, batch_id, ["window_start", "wh"])
 
     return (
         kpis.writeStream.foreachBatch(upsert)
@@ -161,7 +160,7 @@ def kpi_consumer(raw_stream: DataFrame, out: str, checkpoint: str, size: str):
 
 
 def read_kpis(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_batch(read_batches(spark, out), ["window_start", "wh"])
+    return read_latest(spark, out, ["window_start", "wh"])
 
 
 def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -169,9 +168,9 @@ def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
     return read_feed_stream(spark, path)
 
 
-def _upsert_aggregate(agg: DataFrame, out: str, checkpoint: str):
+def _upsert_aggregate(agg: DataFrame, out: str, checkpoint: str, keys: list[str]):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        upsert_batch(batch, out, batch_id, keys)
 
     return (
         agg.writeStream.foreachBatch(upsert)
@@ -184,20 +183,20 @@ def _upsert_aggregate(agg: DataFrame, out: str, checkpoint: str):
 
 def fulfillment_consumer(events: DataFrame, out: str, checkpoint: str):
     """Per-order stage times as a streaming aggregation; changed orders are upserted."""
-    return _upsert_aggregate(domain.order_stage_times(events), out, checkpoint)
+    return _upsert_aggregate(domain.order_stage_times(events), out, checkpoint, ["order_id"])
 
 
 def read_fulfillment(spark: SparkSession, out: str) -> DataFrame:
-    return domain.stage_durations(latest_by_batch(read_batches(spark, out), ["order_id"]))
+    return domain.stage_durations(read_latest(spark, out, ["order_id"]))
 
 
 def movements_consumer(typed: DataFrame, out: str, checkpoint: str):
     """Latest complete version per transaction as a streaming aggregation."""
-    return _upsert_aggregate(domain.latest_complete_versions(typed), out, checkpoint)
+    return _upsert_aggregate(domain.latest_complete_versions(typed), out, checkpoint, ["transaction_id"])
 
 
 def read_movements(spark: SparkSession, out: str) -> DataFrame:
-    return domain.movement_totals(latest_by_batch(read_batches(spark, out), ["transaction_id"]))
+    return domain.movement_totals(read_latest(spark, out, ["transaction_id"]))
 
 
 def deliveries_consumer(events: DataFrame, out: str, checkpoint: str):

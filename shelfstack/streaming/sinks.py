@@ -42,3 +42,48 @@ def latest_by_batch(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its latest batch."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", BATCH_COLUMN)
+
+
+# An upsert table writes a snapshot of its latest rows every this many batches.
+SNAPSHOT_EVERY = 10
+
+
+def _snapshots(path: str) -> str:
+    return f"{path}/_snapshots"
+
+
+def upsert_batch(df: DataFrame, path: str, batch_id: int, keys: list[str],
+                 every: int = SNAPSHOT_EVERY) -> None:
+    """Write a batch of changed rows; every ``every`` batches also snapshot the latest rows.
+
+    Snapshots live beside the batches and are complete before any reader
+    uses them, so a reader only ever needs the newest snapshot plus the
+    batches after it, however long the stream has run.
+    """
+    write_batch(df, path, batch_id)
+    if (batch_id + 1) % every == 0:
+        spark = df.sparkSession
+        latest = read_latest(spark, path, keys, upto=batch_id)
+        snap = f"{_snapshots(path)}/upto={int(batch_id)}"
+        latest.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").option(
+            "compression", "zstd"
+        ).parquet(snap)
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Latest row per key: the newest snapshot plus the batches written after it."""
+    base = None
+    since = -1
+    if path_exists(spark, _snapshots(path)):
+        snaps = spark.read.parquet(_snapshots(path))
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") <= upto)
+        newest = snaps.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            since = int(newest)
+            base = snaps.where(F.col("upto") == newest).drop("upto")
+    batches = spark.read.parquet(path).where(F.col(BATCH_COLUMN) > since)
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
+    rows = batches if base is None else base.unionByName(batches.select(*base.columns))
+    return latest_by_batch(rows, keys)

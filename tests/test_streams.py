@@ -146,3 +146,20 @@ def test_level_changes_become_signed_movements(spark):
     ]
     # The running sum of movements is the last level of each key.
     assert sum(float(m.quantity) for m in moves if m.product_id == 7) == 4.0
+
+
+def test_upsert_table_reads_the_same_with_snapshots(spark, tmp_path):
+    from shelfstack.streaming.sinks import read_latest, upsert_batch
+
+    path = str(tmp_path / "upserts")
+    expected = {}
+    for batch_id in range(7):
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id, batch_id + 4)]
+        for k, v in rows:
+            expected[k] = v
+        upsert_batch(spark.createDataFrame(rows, "k int, v int"), path, batch_id, ["k"], every=3)
+    got = {r.k: r.v for r in read_latest(spark, path, ["k"]).collect()}
+    assert got == expected
+    assert {r.k: r.v for r in read_latest(spark, path, ["k"], upto=2).collect()} == {
+        0: 0, 1: 11, 2: 22, 3: 23, 4: 24, 5: 25,
+    }
