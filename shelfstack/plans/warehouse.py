@@ -167,3 +167,10 @@ def fiscal_period_report(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("is_weekend"), value)), F.lit(0)).cast("decimal(38,6)").alias("weekend_value"),
         F.count(F.lit(1)).alias("n_transactions"),
     )
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly units picked over average stock per warehouse and category."""
+    common.start(spark)
+    merged = common.merged(spark, root)
+    return gold.inventory_turnover(gold.daily_positions(merged), merged, common.products(spark, root))

@@ -247,3 +247,27 @@ ARCHIVE_COLD_HISTORY_SQL = "WITH " + FACT_CTE + """
 SELECT transaction_id, transaction_timestamp, warehouse_id, product_id, quantity, unit_cost,
        CASE WHEN transaction_timestamp < TIMESTAMP '2022-01-01 00:00:00' THEN 'cold' ELSE 'hot' END AS tier
 FROM fact"""
+
+INVENTORY_TURNOVER_SQL = "WITH " + POSITIONS_CTE + """,
+stock AS (
+  SELECT warehouse_id, product_category, month, CAST(sum(avg_on_hand) AS DECIMAL(38,6)) AS avg_on_hand FROM (
+    SELECT p.warehouse_id, d.product_category, CAST(date_trunc('month', p.snapshot_date) AS DATE) AS month,
+           p.product_id, avg(p.quantity_on_hand) AS avg_on_hand
+    FROM positions p JOIN dim_product d ON d.product_id = p.product_id
+    GROUP BY 1, 2, 3, 4)
+  GROUP BY 1, 2, 3
+),
+picked AS (
+  SELECT m.warehouse_id, d.product_category, CAST(date_trunc('month', m.transaction_timestamp) AS DATE) AS month,
+         CAST(sum(m.quantity) AS DECIMAL(38,2)) AS units_picked
+  FROM merged m JOIN dim_product d ON d.product_id = m.product_id
+  WHERE m.transaction_type = 'pick' AND m.quantity IS NOT NULL AND m.transaction_timestamp IS NOT NULL
+    AND m.warehouse_id IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT coalesce(s.month, k.month) AS month, coalesce(s.warehouse_id, k.warehouse_id) AS warehouse_id,
+       coalesce(s.product_category, k.product_category) AS product_category,
+       CAST(coalesce(k.units_picked, 0) AS DECIMAL(38,2)) AS units_picked, s.avg_on_hand,
+       CASE WHEN s.avg_on_hand > 0 THEN CAST(coalesce(k.units_picked, 0) AS DOUBLE) / CAST(s.avg_on_hand AS DOUBLE) END AS turnover
+FROM stock s FULL JOIN picked k
+  ON s.warehouse_id = k.warehouse_id AND s.product_category = k.product_category AND s.month = k.month"""

@@ -23,6 +23,7 @@ CASES = [
     ("stockout_risk_counts", sql.STOCKOUT_RISK_COUNTS_SQL, False),
     ("quality_flags_by_source", sql.QUALITY_FLAGS_BY_SOURCE_SQL, False),
     ("fiscal_period_report", sql.FISCAL_PERIOD_REPORT_SQL, False),
+    ("inventory_turnover", sql.INVENTORY_TURNOVER_SQL, False),
 ]
 
 
