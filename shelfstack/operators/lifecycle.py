@@ -24,8 +24,10 @@ def apply_retention(events: DataFrame, ts: str, path: str, as_of: str, days: int
     table = materialize(dated.repartitionByRange("event_date"), path, partition_by=["event_date"])
     per_date = table.groupBy("event_date").count().withColumn("expired", F.col("event_date") < cutoff).collect()
     expired_dates = [r["event_date"] for r in per_date if r["expired"]]
-    for d in expired_dates:
-        delete_own_path(spark, f"{path}/event_date={d.isoformat()}")
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda d: delete_own_path(spark, f"{path}/event_date={d.isoformat()}"), expired_dates))
     expired = sum(r["count"] for r in per_date if r["expired"])
     kept = sum(r["count"] for r in per_date if not r["expired"])
     return spark.createDataFrame(
