@@ -68,11 +68,31 @@ def conform_fact(merged: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+# Partition column of a stored fact: the UTC month of the transaction.
+FACT_MONTH = "txn_month"
+
+
 def filter_scope(fact: DataFrame, since: str | None = None) -> DataFrame:
-    """Inclusive lower bound on transaction time, compared on the bare column."""
+    """Inclusive lower bound on transaction time, compared on the bare column.
+
+    On a stored fact partitioned by month the same bound is also stated on
+    the partition column, so whole months are skipped at planning time.
+    """
     if since is None:
         return fact
-    return fact.where(F.col("transaction_timestamp") >= F.lit(since).cast("timestamp"))
+    scoped = fact.where(F.col("transaction_timestamp") >= F.lit(since).cast("timestamp"))
+    if FACT_MONTH in fact.columns:
+        first_month = F.trunc(utc_date(F.lit(since).cast("timestamp")), "month")
+        scoped = scoped.where(F.col(FACT_MONTH) >= first_month)
+    return scoped
+
+
+def store_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Write the fact partitioned by transaction month; return it read back (with the month column)."""
+    from shelfstack.functions.parsing import utc_month
+    from shelfstack.operators.tables import materialize
+
+    return materialize(fact.withColumn(FACT_MONTH, utc_month("transaction_timestamp")), path, partition_by=[FACT_MONTH])
 
 
 def star_join(fact: DataFrame, warehouses: DataFrame, products: DataFrame, region: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstack.operators import gold, trends
-from shelfstack.operators.star import build_dim_date
+from shelfstack.operators.star import build_dim_date, store_fact
 from shelfstack.operators.tables import materialize
 from shelfstack.plans import common
 from shelfstack.session import broadcast_if_small, new_work_dir
@@ -49,8 +49,8 @@ def silver_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
 def conform_fact(spark: SparkSession, root: str) -> DataFrame:
     """The inventory transaction fact, written as a table and read back."""
     common.start(spark)
-    fact = common.fact(spark, root)
-    return materialize(fact, new_work_dir(spark, "fact_inventory_transactions"))
+    stored = store_fact(common.fact(spark, root), new_work_dir(spark, "fact_inventory_transactions"))
+    return stored.drop("txn_month")
 
 
 def monthly_report(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import io
 import re
 
 from shelfstack.operators import gold, trends
-from shelfstack.operators.tables import materialize
+from shelfstack.operators.star import store_fact
 from shelfstack.plans import common
 from shelfstack.session import new_work_dir
 
@@ -22,7 +22,7 @@ def _plan(df) -> str:
 def test_report_over_stored_fact_pushes_filters_and_broadcasts(spark, sf_small):
     common.start(spark)
     path = new_work_dir(spark, "plan_fact")
-    materialize(common.fact(spark, sf_small), path)
+    store_fact(common.fact(spark, sf_small), path)
     report = trends.monthly_report(
         spark.read.parquet(path), common.warehouses(spark, sf_small), common.products(spark, sf_small),
         "2023-01-01 00:00:00", "North America",
@@ -32,6 +32,7 @@ def test_report_over_stored_fact_pushes_filters_and_broadcasts(spark, sf_small):
     assert "SortMergeJoin" not in plan
     assert "GreaterThanOrEqual(transaction_timestamp,2023-01-01" in plan
     assert "EqualTo(region,North America)" in plan
+    assert "PartitionFilters: [isnotnull(txn_month" in plan and "txn_month" in plan
     fact_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "transaction_timestamp" in line]
     assert fact_schema and "sku" not in fact_schema[0] and "batch_id" not in fact_schema[0]
 
