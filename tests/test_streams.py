@@ -163,3 +163,44 @@ def test_upsert_table_reads_the_same_with_snapshots(spark, tmp_path):
     assert {r.k: r.v for r in read_latest(spark, path, ["k"], upto=2).collect()} == {
         0: 0, 1: 11, 2: 22, 3: 23, 4: 24, 5: 25,
     }
+
+
+def test_consumers_resume_from_checkpoints_across_many_batches(spark, data_dir, tmp_path):
+    from shelfstack.plans import common
+    from shelfstack.streaming import jobs
+    from shelfstack.streaming.sinks import read_batches
+
+    root = os.path.join(data_dir, "odd")
+    raw = read_table(spark, root, CDC_FEED)
+    landing = str(tmp_path / "feed")
+    # Six files in arrival order; the first three land before the first run.
+    from pyspark.sql import Window
+
+    cut = raw.withColumn("_f", F.ntile(6).over(Window.orderBy("record_id")))
+    pieces = [cut.where(F.col("_f") == i).drop("_f") for i in range(1, 7)]
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    warehouses = common.warehouses(spark, root)
+
+    def run_all():
+        stream = jobs.read_feed_stream(spark, landing, max_files=1)
+        jobs.run(jobs.operational_consumer(stream, f"{out}/ops", f"{cp}/ops", warehouses))
+        jobs.run(jobs.state_consumer(jobs.read_feed_stream(spark, landing, max_files=1), f"{out}/state", f"{cp}/state"))
+        jobs.run(jobs.event_log_consumer(jobs.read_feed_stream(spark, landing, max_files=1), f"{out}/log", f"{cp}/log"))
+
+    for i, piece in enumerate(pieces[:3]):
+        piece.coalesce(1).write.parquet(f"{landing}/part={i}")
+    run_all()
+    for i, piece in enumerate(pieces[3:], start=3):
+        piece.coalesce(1).write.parquet(f"{landing}/part={i}")
+    run_all()
+    run_all()  # nothing new: a repeated run changes nothing
+
+    decoded = cdc.decode_cdc(raw)
+    events = read_batches(spark, f"{out}/ops/events").drop("batch_id")
+    assert events.count() == decoded.count()
+    assert events.select("record_id").distinct().count() == decoded.count()
+    assert read_batches(spark, f"{out}/ops/events").select("batch_id").distinct().count() == 6
+    _same(read_batches(spark, f"{out}/ops/deduped").drop("batch_id", "arrival_ts"), cdc.first_copies(decoded))
+    _same(jobs.read_state(spark, f"{out}/state"), cdc.current_state(decoded))
+    log = spark.read.parquet(f"{out}/log")
+    assert log.count() == decoded.count() and log.select("record_id").distinct().count() == decoded.count()
