@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfstack.functions.parsing import hours_between, minutes_between, utc_month
 from shelfstack.operators.ordered import following_min
-from shelfstack.operators.silver import dedupe_latest, latest_first
 from shelfstack.session import broadcast_if_small
 
 MOVEMENT_TYPES = ["receipt", "pick", "adjustment"]
