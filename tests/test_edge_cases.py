@@ -288,3 +288,52 @@ def test_analyze_table_records_statistics(spark, tmp_path):
     spark.catalog.createTable("analyze_probe", path=str(tmp_path / "t"), source="parquet")
     rows = {r.col_name: r.data_type for r in analyze_table(spark, "analyze_probe").collect()}
     assert "Statistics" in rows and "10 rows" in rows["Statistics"]
+
+
+def test_daily_rollup_sums_and_plain_mean(spark):
+    rows = [(dt.date(2024, 1, 1), 1, 1, Decimal("10"), Decimal("2.00"), Decimal("1")),
+            (dt.date(2024, 1, 1), 1, 1, Decimal("30"), Decimal("4.00"), Decimal("3"))]
+    pos = spark.createDataFrame(rows, "snapshot_date date, warehouse_id int, product_id int, quantity_on_hand decimal(18,2), "
+                                      "unit_cost decimal(18,4), avg_daily_sales_7d decimal(18,6)")
+    r = gold.daily_rollup(pos).collect()[0]
+    assert (r.total_quantity, r.avg_unit_cost, r.total_value, r.avg_daily_sales_7d) == (
+        Decimal("40.00"), Decimal("3.0000"), Decimal("140.000000"), Decimal("2.000000"))
+
+
+def test_yoy_compares_the_same_calendar_month(spark):
+    from shelfstack.operators.trends import yoy_trend
+
+    rows = [(dt.date(2022, 1, 1), 1, "c", Decimal("100")), (dt.date(2023, 1, 1), 1, "c", Decimal("150")),
+            (dt.date(2023, 2, 1), 1, "c", Decimal("70")), (dt.date(2022, 3, 1), 1, "c", Decimal("0")),
+            (dt.date(2023, 3, 1), 1, "c", Decimal("5"))]
+    summary = spark.createDataFrame(rows, "month date, warehouse_id int, product_category string, total_value decimal(38,6)")
+    got = {r.month: r for r in yoy_trend(summary).collect()}
+    jan = got[dt.date(2023, 1, 1)]
+    assert (jan.prior_year_value, jan.yoy_change, jan.yoy_pct) == (Decimal("100"), Decimal("50"), 50.0)
+    assert got[dt.date(2023, 2, 1)].prior_year_value is None  # no row a year back: not the previous row
+    assert got[dt.date(2023, 3, 1)].yoy_pct is None  # prior of zero
+
+
+def test_report_from_summary_regroups_products(spark):
+    from shelfstack.operators.trends import report_from_summary
+
+    rows = [(1, "W", 1, "cat", dt.date(2024, 1, 1), Decimal("1"), Decimal("2")),
+            (1, "W", 2, "cat", dt.date(2024, 1, 1), Decimal("3"), Decimal("4"))]
+    summary = spark.createDataFrame(rows, "warehouse_id int, warehouse_name string, product_id int, product_category string, "
+                                          "month date, total_quantity decimal(38,2), total_value decimal(38,6)")
+    assert [(r.total_quantity, r.total_value) for r in report_from_summary(summary).collect()] == [(Decimal("4.00"), Decimal("6.000000"))]
+    assert report_from_summary(summary, regroup=False).count() == 2
+
+
+def test_archival_boundaries(spark):
+    as_of = "2025-01-01 00:00:00"
+    tables = spark.createDataFrame(
+        [(1, "public", "old_big", 10240, 5, 0.0, 0.0), (2, "public", "never_small", 10239, 5, 0.0, 0.0),
+         (3, "pg_catalog", "sys_big", 99999, 5, 0.0, 0.0), (4, "public", "recent_big", 20000, 5, 0.0, 0.0)],
+        "table_id bigint, schema_name string, table_name string, size_mb bigint, tbl_rows bigint, unsorted double, vacuum_sort_benefit double")
+    scans = spark.createDataFrame(
+        [(9, 1, dt.datetime(2024, 6, 15), dt.datetime(2024, 6, 15, 0, 1)),   # 200 days back: outside the window
+         (9, 4, dt.datetime(2024, 12, 20), dt.datetime(2024, 12, 20, 0, 1))],
+        "query bigint, tbl bigint, starttime timestamp, endtime timestamp")
+    got = telemetry.archival_candidates(tables, scans, as_of).collect()
+    assert [(r.table_id, r.last_scan_time, r.days_since_last_scan) for r in got] == [(1, None, None)]
