@@ -337,3 +337,18 @@ def test_archival_boundaries(spark):
         "query bigint, tbl bigint, starttime timestamp, endtime timestamp")
     got = telemetry.archival_candidates(tables, scans, as_of).collect()
     assert [(r.table_id, r.last_scan_time, r.days_since_last_scan) for r in got] == [(1, None, None)]
+
+
+def test_duplicate_rate_limit(spark):
+    day = dt.date(2024, 1, 1)
+
+    def stats(n_dupes):
+        rows = [(i, False, day) for i in range(1000 - n_dupes)] + [(0, False, day)] * n_dupes
+        df = spark.createDataFrame(rows, "transaction_id bigint, has_null_in_critical_cols boolean, ingestion_date date")
+        return quality.quality_stats(df)
+
+    assert quality.check_duplicate_rate(stats(1)).count() == 0  # 0.001 is at the limit: pass
+    failed = quality.check_duplicate_rate(stats(2)).collect()
+    assert [(r.test_name, r.metric_value) for r in failed] == [("duplicate_rate_exceeded", 0.002)]
+    empty = spark.createDataFrame([], "transaction_id bigint, has_null_in_critical_cols boolean, ingestion_date date")
+    assert quality.quality_failures(quality.quality_stats(empty)).count() == 0
