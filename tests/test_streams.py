@@ -204,3 +204,15 @@ def test_consumers_resume_from_checkpoints_across_many_batches(spark, data_dir,
     _same(jobs.read_state(spark, f"{out}/state"), cdc.current_state(decoded))
     log = spark.read.parquet(f"{out}/log")
     assert log.count() == decoded.count() and log.select("record_id").distinct().count() == decoded.count()
+
+
+def test_fan_out_consumers_each_reach_their_batch_result(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    decoded = cdc.decode_cdc(read_table(spark, root, CDC_FEED))
+    got = {r.consumer: r.rows for r in streams.cdc_fan_out(spark, root).collect()}
+    assert got == {
+        "operational": cdc.first_copies(decoded).count(),
+        "event_log": decoded.count(),
+        "state": cdc.latest_per_key(decoded).count(),
+        "kpis_hourly": cdc.windowed_kpis(decoded, "1 hour").count(),
+    }
