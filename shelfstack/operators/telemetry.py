@@ -87,7 +87,7 @@ def archival_candidates(
     min_gb: float = 10.0,
     k: int = 20,
 ) -> DataFrame:
-    """Big user tables not scanned for ``idle_days``, judged on a scan window.
+    """Big user tables not scanned for ``idle_days``, measured over a scan window.
 
     Scans are reduced to one last-scan time per table before the join, so the
     scan log is never joined row by row.
