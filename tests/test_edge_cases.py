@@ -352,3 +352,14 @@ def test_duplicate_rate_limit(spark):
     assert [(r.test_name, r.metric_value) for r in failed] == [("duplicate_rate_exceeded", 0.002)]
     empty = spark.createDataFrame([], "transaction_id bigint, has_null_in_critical_cols boolean, ingestion_date date")
     assert quality.quality_failures(quality.quality_stats(empty)).count() == 0
+
+
+def test_freshness_lists_stale_and_silent_feeds(spark):
+    as_of = dt.datetime(2024, 12, 31, 12, 0)
+    loads = spark.createDataFrame(
+        [("wms", as_of - dt.timedelta(minutes=15)),            # exactly at its limit: fresh
+         ("ecommerce", as_of - dt.timedelta(minutes=61, seconds=30)),
+         ("ecommerce", as_of + dt.timedelta(minutes=5))],      # after the check time: not counted
+        "source_system string, arrived_at timestamp")
+    got = {r.source_system: (r.last_arrival, r.age_minutes) for r in quality.check_freshness(loads, "2024-12-31 12:00:00").collect()}
+    assert got == {"ecommerce": (as_of - dt.timedelta(minutes=61, seconds=30), 61), "erp": (None, None)}
