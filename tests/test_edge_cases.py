@@ -363,3 +363,25 @@ def test_freshness_lists_stale_and_silent_feeds(spark):
         "source_system string, arrived_at timestamp")
     got = {r.source_system: (r.last_arrival, r.age_minutes) for r in quality.check_freshness(loads, "2024-12-31 12:00:00").collect()}
     assert got == {"ecommerce": (as_of - dt.timedelta(minutes=61, seconds=30), 61), "erp": (None, None)}
+
+
+def test_compaction_bounds_files_and_sorts_rows(spark, tmp_path):
+    import uuid
+
+    from shelfstack.operators import lifecycle
+
+    rows = [(f"{(i * 7919) % 500:05d}", f"t{i % 3}", i % 2) for i in range(500)]
+    df = spark.createDataFrame(rows, "transaction_id string, timestamp_string string, day int")
+    df.repartition(10).write.partitionBy("day").parquet(str(tmp_path / "t"))
+    name = f"compact_probe_{uuid.uuid4().hex[:6]}"
+    lifecycle.register_table(spark, name, str(tmp_path / "t"))
+    before = spark.table(name).collect()
+    specs = lifecycle.compact_partitions(spark, name, ["transaction_id", "timestamp_string"], str(tmp_path / "new"))
+    assert sorted(s["day"] for s in specs) == [0, 1]
+    plan = {r.day: r.files for r in lifecycle.compaction_plan(spark, name).collect()}
+    assert plan == {0: 1, 1: 1}
+    after = spark.table(name)
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before))
+    for day in (0, 1):
+        ids = [(r.transaction_id, r.timestamp_string) for r in after.where(F.col("day") == day).collect()]
+        assert ids == sorted(ids)
