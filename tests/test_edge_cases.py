@@ -385,3 +385,19 @@ def test_compaction_bounds_files_and_sorts_rows(spark, tmp_path):
     for day in (0, 1):
         ids = [(r.transaction_id, r.timestamp_string) for r in after.where(F.col("day") == day).collect()]
         assert ids == sorted(ids)
+
+
+def test_table_swap_keeps_the_previous_table(spark, tmp_path):
+    import uuid
+
+    from shelfstack.operators import lifecycle
+
+    old = spark.range(500).withColumn("part", F.col("id") % 5)
+    old.write.partitionBy("part").parquet(str(tmp_path / "old"))
+    old.where("id < 300").write.partitionBy("part").parquet(str(tmp_path / "new"))
+    name = f"swap_probe_{uuid.uuid4().hex[:6]}"
+    lifecycle.table_swap(spark, name, str(tmp_path / "old"), f"{name}_previous")
+    assert spark.table(name).count() == 500
+    lifecycle.table_swap(spark, name, str(tmp_path / "new"), f"{name}_previous")
+    assert spark.table(name).count() == 300
+    assert spark.table(f"{name}_previous").count() == 500
