@@ -401,3 +401,12 @@ def test_table_swap_keeps_the_previous_table(spark, tmp_path):
     lifecycle.table_swap(spark, name, str(tmp_path / "new"), f"{name}_previous")
     assert spark.table(name).count() == 300
     assert spark.table(f"{name}_previous").count() == 500
+
+
+def test_not_null_reports_each_missing_column(spark):
+    rows = [(None, None, 1, 1, Decimal("1"), dt.date(2024, 1, 1), "f1"),
+            (2, dt.datetime(2024, 1, 1), 1, 1, Decimal("1"), dt.date(2024, 1, 1), "f1")]
+    df = spark.createDataFrame(rows, "transaction_id bigint, transaction_timestamp timestamp, warehouse_id int, "
+                                     "product_id int, quantity decimal(18,2), ingestion_date date, source_file string")
+    got = sorted((r.column_name, r.transaction_id) for r in quality.check_not_null(df).collect())
+    assert got == [("transaction_id", None), ("transaction_timestamp", None)]
