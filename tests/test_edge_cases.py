@@ -410,3 +410,16 @@ def test_not_null_reports_each_missing_column(spark):
                                      "product_id int, quantity decimal(18,2), ingestion_date date, source_file string")
     got = sorted((r.column_name, r.transaction_id) for r in quality.check_not_null(df).collect())
     assert got == [("transaction_id", None), ("transaction_timestamp", None)]
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    from shelfstack.functions.parsing import utc_date, utc_hour
+
+    df = spark.createDataFrame([(1704074400,)], "s long").select(F.timestamp_seconds("s").alias("ts"))  # 2024-01-01 02:00 UTC
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select(utc_date("ts").alias("d"), F.unix_seconds(utc_hour("ts")).alias("h")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.d == dt.date(2024, 1, 1) and row.h == 1704074400
