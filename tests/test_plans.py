@@ -46,3 +46,18 @@ def test_positions_never_build_a_calendar(spark, sf_small):
     plan = _plan(gold.daily_positions(common.merged(spark, sf_small)))
     assert "Generate" not in plan and "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_broadcast_only_after_the_size_check(spark):
+    from shelfstack.session import broadcast_if_small
+
+    big = spark.range(100).toDF("k")
+    small = spark.range(5).toDF("k")
+    fact = spark.range(1000).toDF("k")
+    assert "broadcast" in _plan(fact.join(broadcast_if_small(small, max_rows=10), "k")).lower()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(fact.join(broadcast_if_small(big, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.M)
