@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstack.llm import bpe, decontaminate, quality, sharding, url_rules
+from shelfstack.llm import (
+    bpe,
+    decontaminate,
+    language,
+    lm_score,
+    quality,
+    repeats,
+    sharding,
+    similar,
+    url_rules,
+    warc,
+)
 from shelfstack.session import new_work_dir, table_path
 
 URL_RULES = [
@@ -96,3 +107,42 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         decontaminate.contaminated().alias("contaminated"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove from every document the passages that documents with smaller ids have."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_words", repeats.n_removed().alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that near copies connect."""
+    return similar.groups(_read(spark, root, "documents").select("doc_id", "text"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, give every record its own gzip member, and read them back."""
+    work = new_work_dir(spark, "archives")
+    warc.write_archives(_read(spark, root, "pages").select("page_id", "url", "html"), f"{work}/streams")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{work}/streams").select("path")
+    index = warc.normalise(archives, f"{work}/members", f"{work}/index")
+    return warc.read_records(index).select(
+        "page_id", "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"), "record_type", "refers_to",
+    )
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every document; a quarter of them is never learned from."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = docs.withColumn("held_out", held_out)
+    model = language.learn(docs.where("not held_out"))
+    return language.predict(docs.select("doc_id", "held_out", "text"), model, keep_text=False)
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by how familiar its words are to all other documents."""
+    return lm_score.score(_read(spark, root, "documents").select("doc_id", "text"))
