@@ -22,10 +22,10 @@ from shelfstack.llm.grams import packed, unpacked
 from shelfstack.llm.rows import slices
 from shelfstack.session import new_work_dir
 
-#: Text of a chunk.  With 1 GB, 100 TB are 100,000 chunks; an executor needs about 15 times as much memory for a task.
-CHUNK_BYTES = 16 << 20
+#: Text of a chunk.  With 1 GB, 100 TB are 100,000 chunks; an executor needs about 20 times as much memory for a task.
+CHUNK_BYTES = 8 << 20
 #: Hashes that a task gathers before it sends them.
-HELD = 4_000_000
+HELD = 1_500_000
 
 Hashes = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
