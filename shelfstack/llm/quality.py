@@ -78,9 +78,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.expr(
         f"aggregate(transform(found, (x, i) -> least({WINDOW}L, coalesce(get(found, i + 1) - x, {WINDOW}L))), 0L, (a, x) -> a + x)"
     )
-    return found.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).select(
-        *[F.col(k).alias(c) for c, k in zip(own, kept)], *MEASURES
+    # A filter on the measurements would otherwise be moved below these steps and compute each of them many times.
+    measured = found.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).select(
+        *kept, F.explode(F.array(F.struct(*MEASURES))).alias("measured")
     )
+    return measured.select(*[F.col(k).alias(c) for c, k in zip(own, kept)], "measured.*")
 
 
 def _windows() -> Column:
