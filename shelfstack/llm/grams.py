@@ -103,7 +103,7 @@ def word_hashes(texts: pa.Array, codes: np.ndarray = PLAIN) -> tuple[np.ndarray,
 
 def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every run of ``size`` words that lies within one text."""
-    starts = np.arange(len(hashes))
+    starts = np.arange(first[-1])
     starts = starts[starts + size <= np.repeat(first[1:], np.diff(first))]
     return starts, span_hashes(hashes, starts, starts + size)
 
