@@ -13,6 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstack.operators.tables import materialize
+from shelfstack.session import new_work_dir
+
+
+def _laid(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
+    """Rows with the number of their range, ``_part``, stored once in the shared folder.
+
+    Range boundaries are sampled anew each time a plan runs.  Both halves of a
+    lookup must see the same ones, so they read the stored rows.
+    """
+    laid = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    return materialize(laid, new_work_dir(df.sparkSession, "ordered"))
+
 
 def previous_in_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                     num_partitions: int | None = None) -> DataFrame:
@@ -25,7 +38,7 @@ def previous_in_key(df: DataFrame, keys: list[str], order: list[str], carry: lis
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    laid = _laid(df, keys, order, n)
     inside = Window.partitionBy("_part", *keys).orderBy(*order)
     with_prev = laid.select(
         "*",
@@ -57,8 +70,10 @@ def following_min(df: DataFrame, keys: list[str], order: list[str], value: str,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
-    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    laid = _laid(df, keys, order, n)
+    # Read backwards, a running minimum takes one step for each row; a frame up to the end would start over for each.
+    backwards = [F.col(c).desc_nulls_last() for c in order]
+    inside = Window.partitionBy("_part", *keys).orderBy(*backwards).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = laid.withColumn("_local_min", F.min(value).over(inside))
     segments = laid.groupBy("_part", *keys).agg(F.min(value).alias("_seg_min"))
     later = Window.partitionBy(*keys).orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
@@ -79,7 +94,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, o
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    laid = _laid(df, keys, order, n)
     flagged = F.when(F.col(flag), 1).otherwise(0)
     inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = laid.withColumn("_local", F.coalesce(F.sum(flagged).over(inside), F.lit(0)))

@@ -6,7 +6,7 @@ path it is reading: it writes a new location and switches to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 PARQUET_OPTIONS = {"compression": "zstd"}
 
@@ -20,14 +20,13 @@ def materialize(
     """Write ``df`` as a Parquet table at ``path`` and return it read back.
 
     Reading back cuts the lineage: later steps start from the stored files,
-    and a lost executor never forces the upstream plan to run again.
+    and a lost executor never forces the upstream plan to run again.  An empty
+    result reads back as an empty table with the same columns.
     """
     writer = df.write.mode(mode).options(**PARQUET_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    inside = partition_by or []
+    columns = [c for c in df.columns if c not in inside] + inside
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)

@@ -106,7 +106,7 @@ SELECT to_timestamp(floor(epoch(ts) / {secs}) * {secs}) AS window_start,
        count(*) AS n_events, count(*) FILTER (WHERE op = 'INSERT') AS n_insert,
        count(*) FILTER (WHERE op = 'UPDATE') AS n_update, count(*) FILTER (WHERE op = 'DELETE') AS n_delete,
        CAST(coalesce(sum(qty) FILTER (WHERE op IN ('INSERT', 'UPDATE')), 0) AS BIGINT) AS qty_total
-FROM decoded GROUP BY 1, 2, 3"""
+FROM firsts GROUP BY 1, 2, 3"""
 
 CDC_KPIS_5MIN_SQL = "WITH " + DECODED_CTE + _KPIS.format(secs=300)
 CDC_KPIS_HOURLY_SQL = "WITH " + DECODED_CTE + _KPIS.format(secs=3600)

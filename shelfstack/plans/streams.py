@@ -16,6 +16,7 @@ from shelfstack.session import new_work_dir, table_path
 from shelfstack.sources.catalog import CDC_FEED, DELIVERIES, FULFILLMENT, LANDING, read_table
 from shelfstack.operators.silver import landing_as_bronze, typed_rows
 from shelfstack.streaming import cdc, domain, jobs
+from shelfstack.streaming.sinks import read_table as read_table_of_batches
 
 # Replay point of the historical state and clock of changelog compaction.
 STATE_UNTIL = "2024-12-15 00:00:00"
@@ -48,8 +49,10 @@ def _state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kpis(spark: SparkSession, root: str, size: str) -> DataFrame:
+    # Redelivered events must count once, so the consumer follows the table of first copies.
+    events = jobs.read_events_stream(spark, f"{_operational(spark, root)}/deduped")
     work = new_work_dir(spark, "cdc_kpis")
-    jobs.run(jobs.kpi_consumer(_feed(spark, root), f"{work}/kpis", f"{work}/_checkpoint", size))
+    jobs.run(jobs.kpi_consumer(events, f"{work}/kpis", f"{work}/_checkpoint", size))
     return jobs.read_kpis(spark, f"{work}/kpis")
 
 
@@ -61,28 +64,28 @@ def decode_cdc(spark: SparkSession, root: str) -> DataFrame:
     """Valid, standardised change events (redeliveries kept)."""
     common.start(spark)
     work = _operational(spark, root)
-    return spark.read.parquet(f"{work}/events").select(*cdc.EVENT_COLUMNS)
+    return read_table_of_batches(spark, f"{work}/events").select(*cdc.EVENT_COLUMNS)
 
 
 def cdc_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Change records that fail decoding, with the first failed check."""
     common.start(spark)
     work = _operational(spark, root)
-    return spark.read.parquet(f"{work}/rejects").select("record_id", "arrival_ts", "payload", "reason")
+    return read_table_of_batches(spark, f"{work}/rejects").select("record_id", "arrival_ts", "payload", "reason")
 
 
 def dedupe_cdc_events(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct change event once, as its first delivered copy."""
     common.start(spark)
     work = _operational(spark, root)
-    return spark.read.parquet(f"{work}/deduped").select("record_id", *cdc.EVENT_IDENTITY)
+    return read_table_of_batches(spark, f"{work}/deduped").select("record_id", *cdc.EVENT_IDENTITY)
 
 
 def low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Low-stock alerts published by the operational consumer."""
     common.start(spark)
     work = _operational(spark, root)
-    return spark.read.parquet(f"{work}/alerts").select(
+    return read_table_of_batches(spark, f"{work}/alerts").select(
         "record_id", "wh", "sku", "qty", "ts", "threshold", "alert_type", "warehouse_name", "region"
     )
 
@@ -242,9 +245,9 @@ def apply_cdc_to_silver(spark: SparkSession, root: str) -> DataFrame:
 def cdc_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Run the operational and analytical consumers of one feed side by side.
 
-    Four streaming queries read the same feed, each with its own checkpoint
-    and sink, started together and awaited together, so one consumer's
-    progress never waits on another's.  Returns, per consumer, its sink rows
+    Three streaming queries read the same feed, each with its own checkpoint
+    and sink, started together, so one consumer's progress never waits on
+    another's.  The KPIs follow the operational consumer's distinct events.  Returns, per consumer, its sink rows
     and the last micro-batch it committed.
     """
     common.start(spark)
@@ -254,8 +257,10 @@ def cdc_fan_out(spark: SparkSession, root: str) -> DataFrame:
                                                  common.warehouses(spark, root)),
         "event_log": jobs.event_log_consumer(_feed(spark, root), f"{work}/event_log", f"{work}/_cp/event_log"),
         "state": jobs.state_consumer(_feed(spark, root), f"{work}/state", f"{work}/_cp/state"),
-        "kpis_hourly": jobs.kpi_consumer(_feed(spark, root), f"{work}/kpis", f"{work}/_cp/kpis", "1 hour"),
     }
+    jobs.run(queries["operational"])
+    distinct = jobs.read_events_stream(spark, f"{work}/operational/deduped")
+    queries["kpis_hourly"] = jobs.kpi_consumer(distinct, f"{work}/kpis", f"{work}/_cp/kpis", "1 hour")
     last_batch = {}
     for name, q in queries.items():
         jobs.run(q)

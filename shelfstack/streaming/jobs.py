@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfstack.session import is_directory
 from shelfstack.streaming import cdc, domain
-from shelfstack.streaming.sinks import latest_by_batch, read_batches, read_latest, upsert_batch, write_batch
+from shelfstack.streaming.sinks import latest_by_batch, read_batches, read_latest, read_table, upsert_batch, write_batch
 
 # Redeliveries of an event arrive within this delay of its first copy.
 REDELIVERY_WINDOW = "15 minutes"
@@ -138,14 +138,19 @@ def read_state(spark: SparkSession, out: str) -> DataFrame:
     return cdc.current_state(read_latest(spark, out, cdc.KEY))
 
 
-def kpi_consumer(raw_stream: DataFrame, out: str, checkpoint: str, size: str):
-    """Tumbling-window KPIs per warehouse, tolerating events up to 6 hours late.
+def read_events_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a batch-partitioned event table as a stream."""
+    return spark.readStream.schema(read_table(spark, path).schema).parquet(path)
+
+
+def kpi_consumer(events: DataFrame, out: str, checkpoint: str, size: str):
+    """Tumbling-window KPIs per warehouse over distinct events, tolerating events up to 6 hours late.
 
     Update mode emits the windows a batch changed; the table keeps each
     window's latest value, so windows still open when the stream stops are
     included.
     """
-    kpis = cdc.windowed_kpis(cdc.decode_cdc(raw_stream).withWatermark("ts", KPI_LATENESS), size)
+    kpis = cdc.windowed_kpis(events.withWatermark("ts", KPI_LATENESS), size)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, out, batch_id, ["window_start", "wh"])

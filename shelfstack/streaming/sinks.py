@@ -8,16 +8,29 @@ twice.  Readers of an upsert table take the latest batch per key.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfstack.session import path_exists
 
 BATCH_COLUMN = "batch_id"
 
 
+def _schema_path(path: str) -> str:
+    return f"{path}/_schema"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
+    """Replace partition ``batch_id`` of the table at ``path`` with ``df``.
+
+    The first batch also stores the table's columns, so a table that has had
+    only empty batches can be read.
+    """
+    if not path_exists(df.sparkSession, f"{_schema_path(path)}/_SUCCESS"):
+        df.sparkSession.createDataFrame([(df.schema.json(),)], "columns string").write.mode("overwrite").parquet(_schema_path(path))
     (
         df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
@@ -28,11 +41,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a batch-partitioned table, with ``batch_id``; empty if no batch had any."""
+    stored = spark.read.schema("columns string").parquet(_schema_path(path)).first()["columns"]
+    schema = StructType.fromJson(json.loads(stored)).add(BATCH_COLUMN, "long")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
     """All committed batches of a batch-partitioned table (optionally those before one)."""
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = read_table(spark, path)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
     return df
@@ -82,7 +102,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], upto: int | Non
         if newest is not None:
             since = int(newest)
             base = snaps.where(F.col("upto") == newest).drop("upto")
-    batches = spark.read.parquet(path).where(F.col(BATCH_COLUMN) > since)
+    batches = read_table(spark, path).where(F.col(BATCH_COLUMN) > since)
     if upto is not None:
         batches = batches.where(F.col(BATCH_COLUMN) <= upto)
     rows = batches if base is None else base.unionByName(batches.select(*base.columns))
