@@ -121,7 +121,7 @@ def test_a_redelivered_event_counts_once_in_the_kpis(spark, sf_small):
 
 def test_a_second_run_of_a_day_keeps_both_runs_rows(spark, sf_small):
     silver = common.silver(spark, sf_small).where("transaction_id is not null")
-    day = silver.agg(F.max("ingestion_date")).first()[0]
+    day = silver.groupBy("ingestion_date").count().orderBy(F.desc("count"), "ingestion_date").first()[0]
     rows = silver.where(F.col("ingestion_date") == day)
     work, table = new_work_dir(spark, "two_runs"), f"two_runs_{uuid.uuid4().hex[:8]}"
     for half in (0, 1, 1):
