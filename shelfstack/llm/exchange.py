@@ -10,10 +10,10 @@ Nothing is ever held whole by one task or the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +38,19 @@ def with_chunks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = max(1, -(-size // CHUNK_BYTES))
     edges = docs.agg(F.percentile_approx(doc_id, [k / count for k in range(1, count)], 10_000)).first()[0] if count > 1 else []
-    bounds = np.array(sorted(set(edges or [])), dtype=np.int64)
-
-    @F.pandas_udf("int")
-    def chunk_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, ids.fillna(0).to_numpy(dtype=np.int64), side="left").astype(np.int32))
-
     spread = F.pmod(F.xxhash64(text), F.lit(count)).cast("int")
-    return docs.withColumn("chunk", F.when(F.col(doc_id).isNull(), spread).otherwise(chunk_of(F.coalesce(doc_id, F.lit(0))))), count
+    return docs.withColumn("chunk", F.coalesce(_place(F.col(doc_id), sorted(set(edges or []))), spread)), count
+
+
+def _place(value: Column, bounds: list[int]) -> Column:
+    """A number for each range between ascending bounds, growing with the value; found among groups of bounds, then within one."""
+    if not bounds:
+        return F.when(value.isNotNull(), 0)
+    width = math.isqrt(len(bounds)) + 1
+    groups = [bounds[k : k + width] for k in range(0, len(bounds), width)]
+    passed = F.size(F.filter(F.lit([g[-1] for g in groups]).cast("array<bigint>"), lambda b: b < value))
+    within = F.get(F.array(*[F.lit(g).cast("array<bigint>") for g in groups]), passed)
+    return F.when(value.isNotNull(), passed * width + F.coalesce(F.array_size(F.filter(within, lambda b: b < value)), F.lit(0)))
 
 
 def ask(docs: DataFrame, count: int, hashes: Hashes, answer: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
