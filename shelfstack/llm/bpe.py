@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from shelfstack.llm.rows import add_columns
 
 #: Bytes of fragments that a worker remembers before it starts anew.
-MEMORY = 8 << 20
+MEMORY = 3 << 20
 
 #: The second-last UTF-8 byte of every white-space character outside ASCII.
 BEFORE_SPACE_END = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
