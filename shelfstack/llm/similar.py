@@ -165,22 +165,26 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
         here, times = exchange.summed(flat, np.ones(len(flat), np.int64))
         shared = (exchange.looked_up(flat, known, where) > 0) | (exchange.looked_up(flat, here, times) > 1)
         edges = iter(np.cumsum([0, *map(len, looked)]).tolist())
-        at, tokens = next(edges), []
+        at, tokens, places = next(edges), [], []
         for _, _, asked in out:
-            own = None
+            own = place = None
             if asked is not None:
                 after = next(edges)
-                own = flat[at:after][shared[at:after]].astype(np.int64)
-                own, at = own if len(own) >= 1 else None, after
+                if shared[at:after].any():
+                    place = np.flatnonzero(shared[at:after])
+                    own = flat[at:after][place].astype(np.int64)
+                at = after
             tokens.append(own)
+            places.append(place)
         return pa.table({
             "id": table["id"], "node": pa.array([x[0] for x in out], pa.int64()), "n": pa.array([x[1] for x in out], pa.int64()),
             "asked": pa.array([x[2] for x in out], pa.int32()), "tokens": pa.array(tokens, pa.list_(pa.int64())),
+            "places": pa.array(places, pa.list_(pa.int32())),
             "body": pa.array([b if t is not None else None for b, t in zip(bodies, tokens)], pa.binary()),
         })
 
     folder = new_work_dir(spark, "shingles")
-    schema = "id long, node long, n long, asked int, tokens array<long>, body binary"
+    schema = "id long, node long, n long, asked int, tokens array<long>, places array<int>, body binary"
     chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(describe, schema).write.parquet(folder)
     sets = spark.read.schema(schema).parquet(folder)
     found = _links(sets)
@@ -193,15 +197,23 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
 
 _SIZES = f"100 * least(n, other_n) >= {ALIKE} * greatest(n, other_n)"
+#: Similar sets of n and m shingles have at least ALIKE * (n + m) / (100 + ALIKE) in common, so few come before the first ones they share.
+_EARLY = " and ".join(
+    f"{100 + ALIKE} * ({place} + 1 - least(asked, other_asked)) <= {100 + ALIKE} * {size} - {ALIKE} * (n + other_n)"
+    for place, size in (("place", "n"), ("other_place", "other_n"))
+)
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Enough links between different sets to connect all that are similar."""
     spark = sets.sparkSession
     texts = sets.where("body is not null").select("node", "body")
-    entries = sets.where("tokens is not null").select("node", "n", "asked", F.explode("tokens").alias("token"))
-    # First each set is compared with one other: the one that comes first for most of its shingles.
-    hubs = entries.groupBy("token").agg(F.min(F.struct("node", "n")).alias("hub"), F.max("node").alias("last")).where("hub.node <> last")
+    entries = sets.where("tokens is not null").select("node", "n", "asked", F.inline(F.arrays_zip("tokens", "places")).alias("token", "place"))
+    # First each set is compared with one other, the hub of most of its shingles.  A shingle's hub is the set with the
+    # fewest rarer shingles: of near copies that is the one with the fewest changes, to which most others are similar.
+    hubs = entries.groupBy("token").agg(
+        F.min(F.struct("place", "node", "n")).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high")
+    ).where("low <> high")
     tied = (
         entries.join(hubs.select("token", F.col("hub.node").alias("other"), F.col("hub.n").alias("other_n")), "token")
         .where(f"node <> other and {_SIZES}")
@@ -212,16 +224,16 @@ def _links(sets: DataFrame) -> DataFrame:
     _alike(tied.select(F.col("node").alias("a"), F.col("other").alias("b")), texts).write.parquet(f"{folder}/first")
     first = spark.read.schema("a long, b long").parquet(f"{folder}/first")
     # Then all pairs of different groups that share as many shingles as either asks for.
-    grouped = entries.join(components(first), "node", "left").select("token", "node", "n", "asked", F.coalesce("component", "node").alias("own"))
+    grouped = entries.join(components(first), "node", "left").select("token", "place", "node", "n", "asked", F.coalesce("component", "node").alias("own"))
     sizes = grouped.groupBy("token", "own").count().groupBy("token").agg(
         F.max_by("own", "count").alias("main"), F.min("own").alias("low"), F.max("own").alias("high")
     ).where("low <> high").select("token", "main")
     grouped.join(sizes, "token").write.parquet(f"{folder}/mixed")
-    mixed = spark.read.schema("token long, node long, n long, asked int, own long, main long").parquet(f"{folder}/mixed")
-    others = mixed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "asked", "own")])
+    mixed = spark.read.schema("token long, place int, node long, n long, asked int, own long, main long").parquet(f"{folder}/mixed")
+    others = mixed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("place", "node", "n", "asked", "own")])
     pairs = (
         mixed.where("own <> main").join(others, "token")
-        .where(f"own <> other_own and (other_own = main or node < other_node) and {_SIZES}")
+        .where(f"own <> other_own and (other_own = main or node < other_node) and {_SIZES} and {_EARLY}")
         .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("asked", "other_asked")).alias("asked"))
         .where("shared >= asked").select("a", "b")
