@@ -33,7 +33,7 @@ ALIKE = 80
 COUNTERS = 1 << 18
 SEGMENTS = 16
 #: Most shared shingles that a document asks for, and what comparing a pair costs against one look-up.
-MOST_SHARED = 8
+MOST_SHARED = 3
 COMPARE = 20
 
 
