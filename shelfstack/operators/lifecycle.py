@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from shelfstack.functions.parsing import utc_date
 from shelfstack.session import broadcast_if_small, delete_own_path
-from shelfstack.operators.tables import materialize
+from shelfstack.operators.tables import few_files, materialize
 
 
 def apply_retention(events: DataFrame, ts: str, path: str, as_of: str, days: int) -> DataFrame:
     """Store ``events`` by event date at ``path``, then delete expired date partitions.
 
     A row is expired when its event date is before ``as_of`` minus ``days``.
-    Returns one row: retention days, rows kept and rows expired.  Rows are
-    range-partitioned by date before the write so each date gets few files, and only
-    whole partitions this job wrote are deleted.
+    Returns one row: retention days, rows kept and rows expired.  Each date
+    gets few files, a busy one is written by several tasks, and only whole
+    partitions this job wrote are deleted.
     """
     spark = events.sparkSession
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     dated = events.withColumn("event_date", utc_date(ts))
-    table = materialize(dated.repartitionByRange("event_date"), path, partition_by=["event_date"])
+    table = materialize(few_files(dated, "event_date"), path, partition_by=["event_date"])
     per_date = table.groupBy("event_date").count().withColumn("expired", F.col("event_date") < cutoff).collect()
     expired_dates = [r["event_date"] for r in per_date if r["expired"]]
     from concurrent.futures import ThreadPoolExecutor
@@ -162,9 +162,10 @@ def compact_partitions(
 
     ``partitions`` lists the partitions to rewrite (by partition column
     values); by default those holding more files than their size needs.
-    Each is rewritten under ``out_root`` into at most its target number of
-    files, sorted by ``sort_keys``; the rows of a big partition are spread
-    over that many tasks, never one.  Only after every new file is written
+    Each is rewritten under ``out_root`` into about its target number of
+    files, sorted by ``sort_keys``; a big partition is cut into ranges of the
+    sort keys, so its files do not overlap and no task gets all of it.  Only
+    after every new file is written
     are the partitions pointed at their new folders; the old files stay in
     place for running readers.  Returns the rewritten partition specs.
     """
@@ -176,14 +177,20 @@ def compact_partitions(
         chosen = plan.where(F.col("files") > F.col("target_files"))
     else:
         chosen = plan.join(partitions.select(*cols).distinct(), cols, "left_semi")
-    chosen = chosen.select(*cols, "target_files").persist()
+    chosen = chosen.select(*cols, "target_files", "bytes").persist()
     try:
-        specs = [r.asDict() for r in chosen.select(*cols).collect()]
+        found = chosen.collect()
+        specs = [{c: r[c] for c in cols} for r in found]
         if not specs:
             return []
         rows = spark.table(table).join(broadcast_if_small(chosen), cols, "inner")
-        slot = F.pmod(F.xxhash64(*sort_keys), F.col("target_files"))
-        laid = rows.repartition(*cols, slot).sortWithinPartitions(*cols, *sort_keys).drop("target_files")
+        if any(r["target_files"] > 1 for r in found):
+            # Only big partitions are cut by sort key; a small one has a single range and so a single file.
+            tasks = -(-sum(r["bytes"] for r in found) // target_file_bytes)
+            rows = rows.repartitionByRange(tasks, *cols, *[F.when(F.col("target_files") > 1, F.col(k)) for k in sort_keys])
+        else:
+            rows = rows.repartitionByRange(*cols)
+        laid = rows.sortWithinPartitions(*cols, *sort_keys).drop("target_files", "bytes")
         laid.write.option("compression", "zstd").partitionBy(*cols).parquet(out_root)
         for spec in specs:
             where = ", ".join(f"{c}={_literal(spec[c])}" for c in cols)

@@ -90,9 +90,10 @@ def filter_scope(fact: DataFrame, since: str | None = None) -> DataFrame:
 def store_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by transaction month; return it read back (with the month column)."""
     from shelfstack.functions.parsing import utc_month
-    from shelfstack.operators.tables import materialize
+    from shelfstack.operators.tables import few_files, materialize
 
-    return materialize(fact.withColumn(FACT_MONTH, utc_month("transaction_timestamp")), path, partition_by=[FACT_MONTH])
+    by_month = few_files(fact.withColumn(FACT_MONTH, utc_month("transaction_timestamp")), FACT_MONTH)
+    return materialize(by_month, path, partition_by=[FACT_MONTH])
 
 
 def star_join(fact: DataFrame, warehouses: DataFrame, products: DataFrame, region: str | None = None) -> DataFrame:
@@ -164,10 +165,6 @@ def build_dim_date(
     )
 
 
-def with_event_date(df: DataFrame, ts: str = "transaction_timestamp", name: str = "event_date") -> DataFrame:
-    return df.withColumn(name, utc_date(ts))
-
-
 # Declared shapes of the dimension tables: (column, type, nullable, max length).
 DIMENSION_SHAPES = {
     "dim_warehouses": [

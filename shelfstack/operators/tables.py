@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame
 PARQUET_OPTIONS = {"compression": "zstd"}
 
 
+def few_files(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring the rows of each partition together before a partitioned write.
+
+    A partition then gets few, large files instead of one from every task.
+    Spark splits a busy partition over several tasks and lets small ones share
+    a task, by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def materialize(
     df: DataFrame,
     path: str,

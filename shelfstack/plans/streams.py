@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstack.operators import lifecycle
+from shelfstack.operators import gold, lifecycle
+from shelfstack.operators.tables import materialize
 from shelfstack.plans import common
 from shelfstack.session import new_work_dir, table_path
 from shelfstack.sources.catalog import CDC_FEED, DELIVERIES, FULFILLMENT, LANDING, read_table
@@ -128,8 +129,6 @@ def compact_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The event log compacted to the latest record per key, written as its new form."""
     common.start(spark)
     compacted = cdc.compact_changelog(_event_log(spark, root), COMPACT_AS_OF)
-    from shelfstack.operators.tables import materialize
-
     return materialize(compacted, new_work_dir(spark, "cdc_log_compacted"))
 
 
@@ -219,27 +218,16 @@ def fulfillment_by_warehouse_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_cdc_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Fold change-stream movements into silver and recompute the gold groups they touch.
+    """Set stock to the levels of the change stream and recompute the gold groups that it touches.
 
-    Each distinct change event becomes a signed adjustment (its level minus
-    the key's previous level) keyed by its stream offset; the rows are typed
-    and flagged like landed rows, merged with silver (latest version wins)
-    and the snapshot is recomputed for every (warehouse, product) the stream
-    touched, over that key's whole history.
+    The closing levels are stored beside the silver transactions, which stay as
+    they are; a repeated run sets the same levels.
     """
-    from shelfstack.operators import gold
-    from shelfstack.operators.silver import SILVER_COLUMNS, flag_invalid_warehouse, flag_quality, merge_latest
-
     common.start(spark)
-    events = cdc.first_copies(_decoded(spark, root)).join(
-        _decoded(spark, root).select("record_id", "arrival_ts"), "record_id", "inner"
-    )
-    moves = cdc.changes_as_movements(events, common.products(spark, root))
-    cdc_rows = flag_invalid_warehouse(flag_quality(moves), common.warehouses(spark, root)).select(*SILVER_COLUMNS)
-    merged = merge_latest(common.typed(spark, root).unionByName(cdc_rows))
-    touched = cdc_rows.where(F.col("product_id").isNotNull()).select("warehouse_id", "product_id").distinct()
-    affected = merged.join(touched, ["warehouse_id", "product_id"], "left_semi")
-    return gold.daily_inventory_snapshot(gold.daily_positions(affected))
+    work = new_work_dir(spark, "cdc_levels")
+    levels = materialize(cdc.closing_levels(_decoded(spark, root), common.products(spark, root)), f"{work}/silver_levels")
+    positions = gold.positions_at_levels(common.merged(spark, root), levels)
+    return materialize(gold.daily_inventory_snapshot(positions), f"{work}/gold")
 
 
 def cdc_fan_out(spark: SparkSession, root: str) -> DataFrame:

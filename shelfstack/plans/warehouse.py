@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstack.operators import gold, trends
+from shelfstack.operators import gold, master, trends
 from shelfstack.operators.star import build_dim_date, store_fact
-from shelfstack.operators.tables import materialize
+from shelfstack.operators.tables import few_files, materialize
 from shelfstack.plans import common
 from shelfstack.session import broadcast_if_small, new_work_dir
 from shelfstack.functions.parsing import utc_date
+from shelfstack.sources.catalog import MASTER_FEED, read_table
 
 # Scope of the monthly report: one region, transactions since a date.
 REPORT_SINCE = "2023-01-01 00:00:00"
@@ -67,7 +68,7 @@ def _monthly_inventory_table(spark: SparkSession, root: str) -> DataFrame:
         common.fact(spark, root), common.warehouses(spark, root), common.products(spark, root),
         REPORT_SINCE, REPORT_REGION,
     )
-    return materialize(view, new_work_dir(spark, "monthly_inventory"), partition_by=["month"])
+    return materialize(few_files(view, "month"), new_work_dir(spark, "monthly_inventory"), partition_by=["month"])
 
 
 def monthly_inventory_view(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +91,8 @@ def monthly_category_summary(spark: SparkSession, root: str) -> DataFrame:
     common.start(spark)
     first, last = trends.months_before(TREND_AS_OF, TREND_MONTHS)
     summary = trends.monthly_category_summary(common.fact(spark, root), common.products(spark, root), first, last)
-    return materialize(summary, new_work_dir(spark, "monthly_category_summary"), partition_by=["month"]).select(
+    path = new_work_dir(spark, "monthly_category_summary")
+    return materialize(few_files(summary, "month"), path, partition_by=["month"]).select(
         "month", "warehouse_id", "product_category", "total_quantity", "total_value", "n_transactions"
     )
 
@@ -169,6 +171,37 @@ def fiscal_period_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The date dimension for every year between the fact's first and last transaction, written as a table."""
+    common.start(spark)
+    year = F.year(utc_date("transaction_timestamp"))
+    first, last = common.fact(spark, root).agg(F.min(year), F.max(year)).first()
+    days = build_dim_date(spark, f"{first or 2000}-01-01", f"{last or 2000}-12-31", FISCAL_START_MONTH)
+    if first is None:
+        days = days.limit(0)
+    return materialize(days, new_work_dir(spark, "dim_date")).select(
+        "date_value", "year", "quarter", "month", "month_name", "day", "day_of_week", "day_name", "week_of_year",
+        "fiscal_year", "fiscal_quarter", "fiscal_period", "fiscal_week", "is_weekend", "is_holiday",
+    )
+
+
+def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Load master data into one table per dimension, keep invalid records aside, and return all dimension rows."""
+    common.start(spark)
+    work = new_work_dir(spark, "dimensions")
+    records = materialize(master.parse_records(read_table(spark, root, MASTER_FEED)), f"{work}/records")
+    materialize(records.where("not is_valid").select("record_id", "entity", "arrived_at", "payload"), f"{work}/rejects")
+    out = None
+    for entity, (table, key) in master.ENTITIES.items():
+        rows = materialize(master.latest_valid(records, entity), f"{work}/{table}")
+        rows = rows.withColumnRenamed(key, "id").withColumn("entity", F.lit(entity))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select(
+        "entity", "id", "warehouse_name", "location", "region", "capacity", "sku", "product_category", "subcategory",
+        "brand", "supplier_id", "supplier_name", "country", "rating", "status", "created_date",
+    )
+
+
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Monthly units picked over average stock per warehouse and category."""
     common.start(spark)

@@ -22,6 +22,7 @@ SCAN_LOG = "scan_log"
 QUERY_LOG = "query_log"
 QUERY_TEXT = "query_text"
 DISK_NODES = "disk_nodes"
+MASTER_FEED = "master_feed"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shelfstack.functions.parsing import utc_date
 from shelfstack.operators.ordered import previous_in_key
-from shelfstack.operators.silver import dedupe_latest
 from shelfstack.session import broadcast_if_small
 
 # Valid change operations.
@@ -251,39 +250,16 @@ def stock_by_category(state: DataFrame, products: DataFrame, warehouses: DataFra
     )
 
 
-def latest_versions(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    return dedupe_latest(df, keys, order)
+def closing_levels(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Closing stock that the day's last event of a key sets, for every product with its SKU.
 
-
-def changes_as_movements(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Turn level changes into signed stock adjustments shaped as silver rows.
-
-    A key's events in event-time order set absolute levels; the movement of
-    an event is its level minus the level before it (0 before the first
-    event and after a DELETE), and a DELETE moves the level to 0.  SKUs map
-    to products through the lower-cased dimension SKU; unmatched SKUs keep a
-    NULL product and are flagged like any incomplete row.
+    Events carry absolute levels, so they set stock and never add to it.  A day
+    that ends with a DELETE has no level.
     """
-    leveled = events.withColumn("_level", F.when(F.col("op") == "DELETE", F.lit(0)).otherwise(F.col("qty")))
-    with_prev = previous_in_key(leveled, KEY, ["ts", "seq", "record_id"], ["_level"])
-    moves = with_prev.withColumn("_delta", F.col("_level") - F.coalesce(F.col("prev__level"), F.lit(0)))
-    pr = products.select(F.lower("sku").alias("sku"), "product_id").dropDuplicates(["sku"])
-    rows = moves.join(broadcast_if_small(pr), "sku", "left")
-    from shelfstack.functions.parsing import utc_hour
-
-    return rows.select(
-        F.col("record_id").alias("transaction_id"),
-        F.col("ts").alias("transaction_timestamp"),
-        F.col("wh").alias("warehouse_id"),
-        F.col("product_id").cast("int").alias("product_id"),
-        F.col("sku"),
-        F.lit("adjustment").alias("transaction_type"),
-        F.col("_delta").cast("decimal(18,2)").alias("quantity"),
-        F.lit(None).cast("decimal(18,2)").alias("unit_price"),
-        F.lit("USD").alias("currency"),
-        F.col("arrival_ts").alias("ingestion_timestamp"),
-        utc_date("arrival_ts").alias("ingestion_date"),
-        F.lit("cdc").alias("source_system"),
-        F.lit("cdc").alias("source_file"),
-        F.date_format(utc_hour("arrival_ts"), "yyyy-MM-dd'T'HH").alias("batch_id"),
+    last = events.groupBy(*KEY, utc_date("ts").alias("snapshot_date")).agg(
+        F.max_by(F.struct("op", "qty"), _winner_order()).alias("e")
+    )
+    pr = products.select(F.lower("sku").alias("sku"), "product_id")
+    return last.where("e.op <> 'DELETE'").join(broadcast_if_small(pr), "sku").select(
+        "snapshot_date", F.col("wh").alias("warehouse_id"), "product_id", F.col("e.qty").alias("level")
     )

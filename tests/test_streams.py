@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfstack.plans import streams
 from shelfstack.plans import streams_sql as sql
 from shelfstack.sources.catalog import CDC_FEED, read_table
+from shelfstack.operators import gold
 from shelfstack.streaming import cdc
 from tests.oracle import assert_same_rows, normalized
 
@@ -131,21 +132,25 @@ def test_kpis_hourly_equal_sum_of_five_minute(spark, data_dir):
     assert hourly.exceptAll(five.select(*hourly.columns)).count() == 0
 
 
-def test_level_changes_become_signed_movements(spark):
+def test_the_last_event_of_a_day_sets_stock(spark):
+    """Levels replace stock, a DELETE leaves no row, and cost and sales come from transactions (all made up)."""
     feed = _feed(spark, [
         '{"op":"INSERT","sku":"QN5","wh":318,"qty":80,"ts":"2024-11-05T08:00:00.000Z"}',
-        '{"op":"UPDATE","sku":"QN5","wh":318,"qty":71,"ts":"2024-11-05T08:01:00.000Z"}',
-        '{"op":"DELETE","sku":"QN5","wh":318,"ts":"2024-11-05T08:02:00.000Z"}',
-        '{"op":"UPDATE","sku":"QN5","wh":318,"qty":4,"ts":"2024-11-05T08:03:00.000Z"}',
+        '{"op":"UPDATE","sku":"QN5","wh":318,"qty":70,"ts":"2024-11-05T08:01:00.000Z"}',
+        '{"op":"DELETE","sku":"QN5","wh":318,"ts":"2024-11-06T08:02:00.000Z"}',
+        '{"op":"UPDATE","sku":"QN5","wh":318,"qty":4,"ts":"2024-11-07T08:03:00.000Z"}',
         '{"op":"INSERT","sku":"ZZ","wh":318,"qty":9,"ts":"2024-11-05T08:00:00.000Z"}',
     ])
-    products = spark.createDataFrame([(7, "qn5")], "product_id int, sku string")
-    moves = cdc.changes_as_movements(cdc.decode_cdc(feed), products).orderBy("transaction_id").collect()
-    assert [(m.transaction_id, m.product_id, float(m.quantity)) for m in moves] == [
-        (1, 7, 80.0), (2, 7, -9.0), (3, 7, -71.0), (4, 7, 4.0), (5, None, 9.0)
-    ]
-    # The running sum of movements is the last level of each key.
-    assert sum(float(m.quantity) for m in moves if m.product_id == 7) == 4.0
+    products = spark.createDataFrame([(7, "qn5"), (8, "QN5")], "product_id int, sku string")
+    sold = spark.createDataFrame(
+        [(1, "2024-11-05 10:00:00", 318, 7, "pick", 14, 2)],
+        "transaction_id long, at string, warehouse_id int, product_id int, transaction_type string, quantity int, unit_price int",
+    ).selectExpr("*", "cast(at as timestamp) transaction_timestamp")
+    levels = cdc.closing_levels(cdc.decode_cdc(feed), products)
+    got = gold.daily_inventory_snapshot(gold.positions_at_levels(sold, levels)).collect()
+    assert {(r.snapshot_date.day, r.product_id): (r.total_quantity, r.total_value, r.avg_daily_sales_7d, r.stockout_risk) for r in got} == {
+        (5, 7): (70, 140, 2, "LOW"), (7, 7): (4, None, 2, "HIGH"), (5, 8): (70, None, 0, "UNKNOWN"), (7, 8): (4, None, 0, "UNKNOWN"),
+    }
 
 
 def test_upsert_table_reads_the_same_with_snapshots(spark, tmp_path):
