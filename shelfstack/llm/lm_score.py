@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfstack.llm import exchange, grams
 
-#: Longest n-grams of the model.  Each more order adds about one hash for each word of the corpus to the shuffle.
-ORDER = 2
+#: Longest n-grams of the model: a word is judged by the two before it, so common word pairs in a random order score low.
+ORDER = 3
 #: Factor for each step down to shorter n-grams.
 BACKOFF = 0.4
 #: Stands for "any word": its count is the number of words.

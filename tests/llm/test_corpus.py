@@ -5,6 +5,7 @@ All texts, pages and benchmark items here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -171,6 +172,35 @@ def test_scores_leave_out_the_documents_own_words(spark):
     assert (got[3]["n_words"], got[3]["log_score"], got[3]["perplexity"]) == (0, 0.0, None)
 
 
+def test_scores_back_off_from_three_words(docs, texts):
+    words = [(t or "").encode().lower().split() for _, t, *_ in texts]
+    grams = [Counter(tuple(w[k : k + n]) for n in (1, 2, 3) for k in range(len(w) - n + 1)) for w in words]
+    everywhere = sum(grams, Counter())
+    want = []
+    for (doc_id, *_), own, w in zip(texts, grams, words):
+        total = 0.0
+        for k in range(len(w)):
+            longest = min(k + 1, 3)
+            for n in range(longest, 0, -1):
+                gram = tuple(w[k - n + 1 : k + 1])
+                seen = everywhere[gram] - own[gram]
+                if seen or n == 1:
+                    known = everywhere[gram[:-1]] - own[gram[:-1]] if n > 1 else sum(map(len, words)) - len(w)
+                    total += math.log(max(seen, 1) / known) + (longest - n) * math.log(0.4)
+                    break
+        want.append((doc_id or 0, len(w), total))
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["log_score"]) for r in lm_score.score(docs).collect())
+    assert [r[:2] for r in got] == [r[:2] for r in sorted(want)]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in sorted(want)])
+
+
+def test_fluent_text_scores_above_its_word_pairs_in_another_order(spark):
+    texts = ["a b c"] * 3 + ["x b d"] * 3 + ["a b d", "a b c"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["log_score"] for r in lm_score.score(df).collect()}
+    assert got[7] > got[6] + 1
+
+
 def test_archives_give_every_page_back(spark):
     long = "x\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "http://a/", long), (1, None, long), (7, "http://b/\r\nX: y", "short"), (8, "u", "short"), (9, "u", None), (1, "u", long), (None, "u", long)]
