@@ -29,13 +29,33 @@ UNKNOWN = "und"
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], dtype=np.uint32)
 
 
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Folded code points of all texts, and where each text's begin."""
+    data, offsets = bytes_of(texts)
+    codes = _FOLD[data]
+    if not len(data) or data.max() < 128:
+        return codes, offsets
+    # UTF-8: a character's first byte tells how many follow; each of those holds six bits.
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = codes[starts]
+    wide = np.flatnonzero(codes >= 0xC0)
+    lead, at = codes[wide], starts[wide]
+    extra = 1 + (lead >= 0xE0) + (lead >= 0xF0)
+    value = lead & (0x3F >> extra).astype(np.uint32)
+    for k in range(1, 4):
+        more = np.flatnonzero(extra >= k)
+        value[more] = value[more] << 6 | data[np.minimum(at[more] + k, len(data) - 1)] & 0x3F
+    codes[wide] = value
+    return codes, np.searchsorted(starts, offsets)
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed runs of two and three bytes of all texts, and where each text's begin.
+    """Hashed runs of two and three characters of all texts, and where each text's begin.
 
-    A text has two features for each byte; beyond its ends it is spaces.
+    Characters are code points, so a run covers as many letters in every script.
+    A text has two features for each character; beyond its ends it is spaces.
     """
-    data, offsets = bytes_of(texts)
-    codes = _FOLD[data]
+    codes, offsets = _characters(texts)
     one, two = np.full(len(codes), 32, np.uint32), np.full(len(codes), 32, np.uint32)
     one[1:], two[2:] = codes[:-1], codes[:-2]
     edges = offsets[:-1][offsets[:-1] < len(codes)]
@@ -43,8 +63,9 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     later = edges[edges + 1 < len(codes)] + 1
     two[later] = 32
     found = np.empty((len(codes), 2), np.uint32)
-    found[:, 0] = (one << 8 | codes) * np.uint32(0x9E3779B1) >> np.uint32(16)
-    found[:, 1] = (two << 16 | one << 8 | codes) * np.uint32(0x85EBCA77) >> np.uint32(16)
+    pair = one * np.uint32(0xC2B2AE35) + codes
+    found[:, 0] = pair * np.uint32(0x9E3779B1) >> np.uint32(16)
+    found[:, 1] = (two * np.uint32(0x27D4EB2F) + pair) * np.uint32(0x85EBCA77) >> np.uint32(16)
     return found.ravel(), 2 * offsets
 
 

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,19 @@ def test_language_of_held_out_texts(spark):
     assert all(r["lang_pred"] == ("und" if r["lang"] == "?" else r["lang"]) and 0 <= r["score"] <= 1 for r in got)
 
 
+def test_languages_of_one_script_differ_by_letter_pairs(spark):
+    rows = [(k, lang, " ".join([word] * (3 + k % 5))) for k in range(20) for lang, word in (("xa", "გაბუგ"), ("xb", "გუბაგ"))]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    got = language.predict(df.where("doc_id >= 10"), language.learn(df.where("doc_id < 10"))).collect()
+    assert len(got) == 20 and all(r["lang_pred"] == r["lang"] for r in got)
+
+
+def test_characters_are_code_points():
+    texts = ["Aé", "", "中文 ß", "x", "🙂Жz"]
+    codes, first = language._characters(pa.array([t.encode() for t in texts], pa.binary()))
+    assert codes.tolist() == [ord(c) for c in "".join(texts).replace("A", "a")] and first.tolist() == [0, 2, 2, 6, 7, 10]
+
+
 def test_scores_leave_out_the_documents_own_words(spark):
     df = spark.createDataFrame([(1, "a b"), (2, "A b c"), (3, None)], "doc_id long, text string")
     got = {r["doc_id"]: r for r in lm_score.score(df).collect()}
