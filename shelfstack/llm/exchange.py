@@ -63,6 +63,27 @@ def ask(docs: DataFrame, count: int, hashes: Hashes, answer: Callable[..., tuple
     the entries to send back and a value for each.
     """
 
+    def answers(table: pa.Table) -> pa.Table:
+        grams, chunks, counts = entries(table)
+        sent, values = answer(grams, chunks, counts, run_starts(grams))
+        rows: list[tuple[int, bytes, bytes]] = []
+        to = chunks[sent]
+        for chunk in np.unique(to).tolist():
+            own = to == chunk
+            rows.append((chunk, packed(grams[sent[own]]), values[own].astype(np.int64).tobytes()))
+        return pa.table({
+            "chunk": pa.array([r[0] for r in rows], pa.int32()), "grams": pa.array([r[1] for r in rows], pa.binary()),
+            "totals": pa.array([r[2] for r in rows], pa.binary()),
+        })
+
+    folder = new_work_dir(docs.sparkSession, "answers")
+    requested(docs, count, hashes).groupBy("bucket").applyInArrow(answers, "chunk int, grams binary, totals binary").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def requested(docs: DataFrame, count: int, hashes: Hashes) -> DataFrame:
+    """Every chunk's distinct hashes and their counts, packed into rows for ``count`` buckets; see ``ask``."""
+
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for batch in batches:
@@ -93,30 +114,19 @@ def ask(docs: DataFrame, count: int, hashes: Hashes, answer: Callable[..., tuple
             names=["bucket", "chunk", "grams", "counts"],
         )
 
-    def answers(table: pa.Table) -> pa.Table:
-        table = table.sort_by("chunk")
-        parts = [unpacked(x.as_py()) for x in table["grams"]]
-        chunks = np.repeat(np.asarray(table["chunk"]), [len(x) for x in parts])
-        counts = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int32) for x in table["counts"]])
-        grams = np.concatenate(parts)
-        del parts
-        order = np.argsort(grams, kind="stable")
-        grams, chunks, counts = grams[order], chunks[order], counts[order]
-        sent, values = answer(grams, chunks, counts, run_starts(grams))
-        rows: list[tuple[int, bytes, bytes]] = []
-        to = chunks[sent]
-        for chunk in np.unique(to).tolist():
-            own = to == chunk
-            rows.append((chunk, packed(grams[sent[own]]), values[own].astype(np.int64).tobytes()))
-        return pa.table({
-            "chunk": pa.array([r[0] for r in rows], pa.int32()), "grams": pa.array([r[1] for r in rows], pa.binary()),
-            "totals": pa.array([r[2] for r in rows], pa.binary()),
-        })
+    return docs.select("chunk", "body").mapInArrow(requests, "bucket int, chunk int, grams binary, counts binary")
 
-    sent = docs.select("chunk", "body").mapInArrow(requests, "bucket int, chunk int, grams binary, counts binary")
-    folder = new_work_dir(docs.sparkSession, "answers")
-    sent.groupBy("bucket").applyInArrow(answers, "chunk int, grams binary, totals binary").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+
+def entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, chunks and counts that a bucket was sent, sorted by hash and then by chunk."""
+    table = table.sort_by("chunk")
+    parts = [unpacked(x.as_py()) for x in table["grams"]]
+    chunks = np.repeat(np.asarray(table["chunk"]), [len(x) for x in parts])
+    counts = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int32) for x in table["counts"]])
+    grams = np.concatenate(parts)
+    del parts
+    order = np.argsort(grams, kind="stable")
+    return grams[order], chunks[order], counts[order]
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstack.llm import exchange, grams
+from shelfstack.session import new_work_dir, shuffles_removed
 
 #: Longest n-grams of the model: a word is judged by the two before it, so common word pairs in a random order score low.
 ORDER = 3
@@ -50,22 +51,34 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
             np.concatenate([*owner, np.arange(len(sizes))]),
         )
 
-    def totals(found: np.ndarray, chunks: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The whole count of each n-gram that several chunks have, once for each of them."""
-        sizes = np.diff(np.append(starts, len(found)))
-        total = np.repeat(np.add.reduceat(counts.astype(np.int64), starts), sizes)
-        several = np.repeat(chunks[starts] != chunks[starts + sizes - 1], sizes)
-        once = np.concatenate([[True], (found[1:] != found[:-1]) | (chunks[1:] != chunks[:-1])])
-        sent = np.flatnonzero(once & several)
-        return sent, total[sent]
+    def totals(table: pa.Table) -> pa.Table:
+        """For each chunk the whole counts of its n-grams in this bucket, in the order of their hashes."""
+        bucket = table["bucket"][0].as_py()
+        found, chunks, counts = exchange.entries(table)
+        starts = exchange.run_starts(found)
+        total = np.repeat(np.add.reduceat(counts.astype(np.int64), starts), np.diff(np.append(starts, len(found))))
+        once = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (chunks[1:] != chunks[:-1])]))
+        once = once[np.argsort(chunks[once], kind="stable")]
+        edges = exchange.run_starts(chunks[once])
+        return pa.table({
+            "chunk": pa.array(chunks[once[edges]], pa.int32()), "bucket": pa.array([bucket] * len(edges), pa.int32()),
+            "totals": pa.array([_planes(total[own]) for own in np.split(once, edges[1:])], pa.binary()),
+        })
 
-    answers = exchange.ask(chunked, count, hashes, totals)
+    folder = new_work_dir(docs.sparkSession, "counts")
+    # A bucket for each chunk and order, so a bucket's size does not grow with the order.
+    sent = exchange.requested(chunked, count * order, hashes)
+    with shuffles_removed(docs.sparkSession):
+        sent.groupBy("bucket").applyInArrow(totals, "chunk int, bucket int, totals binary").write.parquet(folder)
+    answers = docs.sparkSession.read.parquet(folder)
 
     def judge(table: pa.Table, replies: pa.Table) -> pa.Table:
-        known, values = exchange.received(replies)
         found, first = _all_grams(pa.concat_arrays(table["body"].chunks), order)
+        # Buckets are ranges of hashes, so their answers in order are those to the chunk's distinct hashes in order.
+        known = np.unique(np.concatenate([[ANY], *(h for _, h in found)]))
+        values = np.concatenate([_whole(x.as_py()) for x in replies.sort_by("bucket")["totals"]])
         sizes = np.diff(first)
-        whole = exchange.looked_up(np.array([ANY]), known, values)[0] or first[-1]
+        whole = exchange.looked_up(np.array([ANY]), known, values)[0]
         others = np.maximum(np.repeat(whole - sizes, sizes), 1)
         depth = np.minimum(np.arange(first[-1]) - np.repeat(first[:-1], sizes) + 1, order)
         before, logs = None, np.zeros(first[-1])
@@ -93,6 +106,16 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
     return scored.withColumnRenamed("id", doc_id)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers byte by byte: most are small, so most bytes are zeros and compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _whole(data: bytes) -> np.ndarray:
+    """The values that ``_planes`` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _elsewhere(hashed: np.ndarray, owner: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """How often other documents have each n-gram."""
     order = np.argsort(hashed, kind="stable")
@@ -100,7 +123,7 @@ def _elsewhere(hashed: np.ndarray, owner: np.ndarray, known: np.ndarray, values:
     runs = exchange.run_starts(found)
     sizes = np.diff(np.append(runs, len(found)))
     total = exchange.looked_up(found[runs], known, values)
-    total = np.repeat(np.where(total > 0, total, sizes), sizes)
+    total = np.repeat(total, sizes)
     own = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else runs
     own_sizes = np.diff(np.append(own, len(found)))
     out = np.empty(len(found), np.int64)
