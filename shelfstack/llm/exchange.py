@@ -30,13 +30,13 @@ HELD = 1_500_000
 Hashes = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def with_chunks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
-    """Add ``chunk``, which grows with the id, and return the number of chunks.
+def with_chunks(docs: DataFrame, doc_id: str, text: str, chunk_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """Add ``chunk``, which grows with the id, and return the number of chunks, of CHUNK_BYTES each if not told otherwise.
 
     Documents without an id are spread by their text.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    count = max(1, -(-size // CHUNK_BYTES))
+    count = max(1, -(-size // (chunk_bytes or CHUNK_BYTES)))
     edges = docs.agg(F.percentile_approx(doc_id, [k / count for k in range(1, count)], 10_000)).first()[0] if count > 1 else []
     spread = F.pmod(F.xxhash64(text), F.lit(count)).cast("int")
     return docs.withColumn("chunk", F.coalesce(_place(F.col(doc_id), sorted(set(edges or []))), spread)), count

@@ -38,7 +38,8 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
     or NULL, scores 0 and has no perplexity.  Repeated rows are documents of
     their own, so each is familiar to the others.
     """
-    chunked, count = exchange.with_chunks(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("words")), "id", "words")
+    # Every word has several n-grams, so half a chunk's text makes as many hashes as a task should hold.
+    chunked, count = exchange.with_chunks(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("words")), "id", "words", exchange.CHUNK_BYTES // 2)
     chunked = chunked.select("id", "chunk", exchange.text_bytes("words").alias("body"))
 
     def hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,16 +75,16 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
 
     def judge(table: pa.Table, replies: pa.Table) -> pa.Table:
         found, first = _all_grams(pa.concat_arrays(table["body"].chunks), order)
-        # Buckets are ranges of hashes, so their answers in order are those to the chunk's distinct hashes in order.
-        known = np.unique(np.concatenate([[ANY], *(h for _, h in found)]))
+        # Buckets are ranges of hashes, so their answers in order are those to the chunk's distinct hashes in order, ANY first.
         values = np.concatenate([_whole(x.as_py()) for x in replies.sort_by("bucket")["totals"]])
         sizes = np.diff(first)
-        whole = exchange.looked_up(np.array([ANY]), known, values)[0]
-        others = np.maximum(np.repeat(whole - sizes, sizes), 1)
+        others = np.maximum(np.repeat(values[0] - sizes, sizes), 1)
         depth = np.minimum(np.arange(first[-1]) - np.repeat(first[:-1], sizes) + 1, order)
         before, logs = None, np.zeros(first[-1])
-        for n, (starts, hashed) in enumerate(found, 1):
-            seen = _elsewhere(hashed, np.searchsorted(first, starts, "right") - 1, known, values)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        elsewhere = _elsewhere(np.concatenate([h for _, h in found]), np.concatenate([owner[starts] for starts, _ in found]), values[1:])
+        ends = np.cumsum([len(starts) for starts, _ in found])
+        for n, ((starts, _), seen) in enumerate(zip(found, np.split(elsewhere, ends[:-1])), 1):
             if n == 1:
                 logs = np.log(np.maximum(seen, 1) / others)
                 before = seen
@@ -94,7 +95,7 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
             logs[at + n - 1] = np.log(seen[hit] / before[at]) + (depth[at + n - 1] - n) * np.log(BACKOFF)
             before = np.zeros(first[-1], np.int64)
             before[starts] = seen
-        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+        sums = np.bincount(owner, logs, len(sizes))
         mean = np.divide(-sums, sizes, out=np.full(len(sizes), np.nan), where=sizes > 0)
         return pa.table({
             "id": table["id"], "n_words": pa.array(sizes, pa.int64()), "log_score": pa.array(sums),
@@ -116,14 +117,13 @@ def _whole(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _elsewhere(hashed: np.ndarray, owner: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """How often other documents have each n-gram."""
+def _elsewhere(hashed: np.ndarray, owner: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often other documents have each n-gram, given the whole count of each distinct one in the order of hashes."""
     order = np.argsort(hashed, kind="stable")
     found, owner = hashed[order], owner[order]
     runs = exchange.run_starts(found)
     sizes = np.diff(np.append(runs, len(found)))
-    total = exchange.looked_up(found[runs], known, values)
-    total = np.repeat(total, sizes)
+    total = np.repeat(totals, sizes)
     own = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else runs
     own_sizes = np.diff(np.append(own, len(found)))
     out = np.empty(len(found), np.int64)
