@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfstack.llm import (
     bpe,
     decontaminate,
+    importance,
     language,
     lm_score,
     quality,
@@ -17,6 +18,7 @@ from shelfstack.llm import (
     sharding,
     similar,
     url_rules,
+    vantage,
     warc,
 )
 from shelfstack.session import new_work_dir, table_path
@@ -146,3 +148,14 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Score every document by how familiar its words are to all other documents."""
     return lm_score.score(_read(spark, root, "documents").select("doc_id", "text"))
+
+
+def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every vector whose id is divisible by 50; the search is exact."""
+    return vantage.nearest(_read(spark, root, "embeddings"), "id % 50 = 0", k=5, factor=1.0)
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, preferring words that the benchmark uses."""
+    drawn = importance.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
