@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from shelfstack.llm.rows import add_columns
 from shelfstack.session import new_work_dir
 
 BUCKETS = 10_000
+#: Tasks that add up the counts of all others.
+SUMS = 16
 #: Bytes of a text that are split into words at a time.
 BLOCK = 4 << 20
 #: Lower-cases A-Z and blanks all other ASCII characters but letters and digits; bytes of other characters stay.
@@ -56,13 +60,21 @@ def tally(texts: DataFrame, buckets: int = BUCKETS, longest: int = 1) -> list[in
             for text in batch.column(0):
                 for found in word_runs(text.as_py() or b"", longest):
                     total.update(map(buckets.__rmod__, found))
-        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array(total.values(), pa.int64())], names=["bucket", "n"])
+        yield row(total[bucket] for bucket in range(buckets))
 
-    bodies = texts.select(F.col(texts.columns[0]).cast("binary"))
-    held = [0] * buckets
-    for bucket, n in bodies.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        held[bucket] = n
-    return held
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for counts in batch.column(0):
+                total += counts.values.to_numpy()
+        yield row(total)
+
+    def row(counts: Iterable[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([list(counts)], pa.list_(pa.int64()))], names=["counts"])
+
+    bodies, shape = texts.select(F.col(texts.columns[0]).cast("binary")), "counts array<long>"
+    sums = bodies.mapInArrow(count, shape).repartition(SUMS).mapInArrow(add, shape).toArrow()["counts"]
+    return np.sum([x.values.to_numpy() for x in sums], axis=0).tolist()
 
 
 def gains(held: list[int], wanted: list[int]) -> list[int]:
@@ -119,11 +131,13 @@ def resample(
     weighed.write.parquet(folder)
     weighed = spark.read.schema(weighed.schema).parquet(folder)
     fit = F.col("n_words") >= least_words
-    draws = weighed.where(fit).count() * percent // 100
     # Scores are whole numbers between bounds that the noise and the logarithms set, some 200,000 at most however many
     # documents there are.  So a table of scores tells each document how many come before its own score.
-    before = weighed.where(fit).groupBy("score").count().selectExpr("score", "sum(count) over (order by score desc) - count as ahead")
-    placed = weighed.join(F.broadcast(before.where(F.col("ahead") < draws)), "score", "left")
+    counts = sorted(weighed.where(fit).groupBy("score").count().collect(), reverse=True)
+    draws = sum(n for _, n in counts) * percent // 100
+    ahead = [0, *accumulate(n for _, n in counts)]
+    before = spark.createDataFrame([(score, k) for (score, _), k in zip(counts, ahead) if k < draws], "score long, ahead long")
+    placed = weighed.join(F.broadcast(before), "score", "left")
     near = fit & F.col("ahead").isNotNull()
     place = F.expr("ahead + row_number() over (partition by score order by id, n_features, weight)")
     ranked = placed.where(near).withColumn("rank", place).withColumn("rank", F.when(F.col("rank") <= draws, F.col("rank")))
