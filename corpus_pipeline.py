@@ -48,13 +48,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the texts, and note whether decoding gives each text back."""
+    """Encode the texts, and note whether decoding gives each text back; a NULL or empty text has no ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.encode(docs, tokenizer).withColumn("ids", F.col("token_ids"))
-    return bpe.decode(encoded, tokenizer, ids="ids").select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
-    )
+    encoded = bpe.encode_and_check(docs.select("doc_id", "lang", "source", "text"), tokenizer)
+    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "decodes")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
@@ -206,6 +207,25 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "d
     return add_columns(df, ids, f"{text} string", run, keep_source=False)
 
 
+def encode_and_check(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", same: str = "decodes") -> DataFrame:
+    """Add the token ids of every whole text and whether they decode to it; the text itself is not returned.
+
+    Both steps share a worker, which needs half the memory of ``encode`` and ``decode``.  A NULL text counts as an empty one.
+    """
+    name = _ship(df, tokenizer)
+
+    def run(parts: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        own = encoder(SparkFiles.get(name))
+        words = vocabulary(SparkFiles.get(name))
+        for part in parts:
+            flat, ends = own.encode(part.to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(flat, pa.int32()))
+            back = decode_ids(words, lists).cast(pa.binary())
+            yield [lists, pa.compute.equal(back, part.fill_null(b""))]
+
+    return add_columns(df, text, f"{ids} array<int>, {same} boolean", run, keep_source=False)
+
+
 def _ship(df: DataFrame, tokenizer: str) -> str:
     """Send the file to the executors, once per path, and return its name there."""
     df.sparkSession.sparkContext.addFile(tokenizer)

@@ -7,8 +7,6 @@ equal runs of values hash alike wherever they stand.  All arithmetic is modulo
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -24,16 +22,17 @@ FOLDED = PLAIN.copy()
 FOLDED[ord("A") : ord("Z") + 1] = PLAIN[ord("a") : ord("z") + 1]
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    factors = np.full(size, base, dtype=np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors)
+_tables: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    """The first powers of a base; tables grow by doubling and are kept."""
-    return _powers(base, 1 << max(20, (size - 1).bit_length()))[:size]
+    """The first powers of a base; the longest table so far is kept, and grows by doubling."""
+    if len(_tables.get(base, ())) < size:
+        _tables.pop(base, None)
+        factors = np.full(1 << max(18, (size - 1).bit_length()), base, dtype=np.uint64)
+        factors[0] = 1
+        _tables[base] = np.cumprod(factors, out=factors)
+    return _tables[base][:size]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

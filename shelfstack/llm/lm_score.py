@@ -74,17 +74,19 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
     answers = docs.sparkSession.read.parquet(folder)
 
     def judge(table: pa.Table, replies: pa.Table) -> pa.Table:
-        found, first = _all_grams(pa.concat_arrays(table["body"].chunks), order)
+        words, first = grams.word_hashes(pa.concat_arrays(table["body"].chunks), grams.FOLDED)
         # Buckets are ranges of hashes, so their answers in order are those to the chunk's distinct hashes in order, ANY first.
         values = np.concatenate([_whole(x.as_py()) for x in replies.sort_by("bucket")["totals"]])
+        known = np.unique(np.concatenate([grams.windows(words, first, n)[1] for n in range(1, order + 1)]))
         sizes = np.diff(first)
         others = np.maximum(np.repeat(values[0] - sizes, sizes), 1)
         depth = np.minimum(np.arange(first[-1]) - np.repeat(first[:-1], sizes) + 1, order)
         before, logs = None, np.zeros(first[-1])
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        elsewhere = _elsewhere(np.concatenate([h for _, h in found]), np.concatenate([owner[starts] for starts, _ in found]), values[1:])
-        ends = np.cumsum([len(starts) for starts, _ in found])
-        for n, ((starts, _), seen) in enumerate(zip(found, np.split(elsewhere, ends[:-1])), 1):
+        # One length at a time, so that the n-grams of only one are in memory.
+        for n in range(1, order + 1):
+            starts, found = grams.windows(words, first, n)
+            seen = _elsewhere(found, owner[starts], known, values[1:])
             if n == 1:
                 logs = np.log(np.maximum(seen, 1) / others)
                 before = seen
@@ -117,15 +119,12 @@ def _whole(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _elsewhere(hashed: np.ndarray, owner: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How often other documents have each n-gram, given the whole count of each distinct one in the order of hashes."""
+def _elsewhere(hashed: np.ndarray, owner: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often other documents have each n-gram, given the whole counts of all known hashes, which are in order."""
     order = np.argsort(hashed, kind="stable")
     found, owner = hashed[order], owner[order]
-    runs = exchange.run_starts(found)
-    sizes = np.diff(np.append(runs, len(found)))
-    total = np.repeat(totals, sizes)
-    own = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else runs
-    own_sizes = np.diff(np.append(own, len(found)))
+    own = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])) if len(found) else order
+    sizes = np.diff(np.append(own, len(found)))
     out = np.empty(len(found), np.int64)
-    out[order] = total - np.repeat(own_sizes, own_sizes)
+    out[order] = np.repeat(totals[np.searchsorted(known, found[own])] - sizes, sizes)
     return out
