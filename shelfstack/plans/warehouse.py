@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstack.operators import gold, master, trends
+from shelfstack.operators import gold, holdings, master, trends
 from shelfstack.operators.star import build_dim_date, store_fact
 from shelfstack.operators.tables import few_files, materialize
 from shelfstack.plans import common
@@ -203,7 +203,18 @@ def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly units picked over average stock per warehouse and category."""
+    """Monthly units picked over average stock per warehouse and category, to see which stock moves and which sits."""
     common.start(spark)
     merged = common.merged(spark, root)
-    return gold.inventory_turnover(gold.daily_positions(merged), merged, common.products(spark, root))
+    held = holdings.monthly_holdings(gold.daily_positions(merged), trends.months_before(TREND_AS_OF, TREND_MONTHS)[1])
+    return holdings.inventory_turnover(held, merged, common.products(spark, root))
+
+
+def inventory_value_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Value of the stock held at each month's end by warehouse and category, beside the value a year earlier."""
+    common.start(spark)
+    first, last = trends.months_before(TREND_AS_OF, TREND_MONTHS)
+    held = holdings.monthly_holdings(gold.daily_positions(common.merged(spark, root)), last)
+    values = holdings.month_end_value(held, common.products(spark, root))
+    trend = trends.yoy_trend(values, value="inventory_value", first_month=first, last_month=last)
+    return trend.withColumnRenamed("value", "inventory_value")

@@ -248,14 +248,38 @@ SELECT transaction_id, transaction_timestamp, warehouse_id, product_id, quantity
        CASE WHEN transaction_timestamp < TIMESTAMP '2022-01-01 00:00:00' THEN 'cold' ELSE 'hot' END AS tier
 FROM fact"""
 
-INVENTORY_TURNOVER_SQL = "WITH " + POSITIONS_CTE + """,
+# Every month beside every position: simple, and slow on much data.
+HOLDINGS_CTE = POSITIONS_CTE + """,
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+levels AS (
+  SELECT p.*, d.product_category,
+         lead(snapshot_date, 1, DATE '2025-01-01') OVER (PARTITION BY warehouse_id, p.product_id ORDER BY snapshot_date) AS until
+  FROM positions p JOIN dim_product d ON d.product_id = p.product_id)"""
+
+INVENTORY_VALUE_TREND_SQL = "WITH " + HOLDINGS_CTE + """,
+costs AS (SELECT warehouse_id, product_id, snapshot_date, unit_cost FROM positions WHERE unit_cost IS NOT NULL),
+held AS (
+  SELECT month, warehouse_id, product_id, product_category, quantity_on_hand, last_day(month) AS day
+  FROM levels JOIN months ON last_day(month) >= snapshot_date AND last_day(month) < until),
+by_category AS (
+  SELECT month, h.warehouse_id, product_category, CAST(sum(quantity_on_hand * unit_cost) AS DECIMAL(38,6)) AS value
+  FROM held h ASOF LEFT JOIN costs c
+    ON c.warehouse_id = h.warehouse_id AND c.product_id = h.product_id AND c.snapshot_date <= h.day
+  GROUP BY 1, 2, 3)
+SELECT n.month, n.warehouse_id, n.product_category, n.value AS inventory_value, p.value AS prior_year_value,
+       CAST(n.value - p.value AS DECIMAL(38,6)) AS yoy_change,
+       CASE WHEN p.value <> 0 THEN 100.0 * CAST(n.value - p.value AS DOUBLE) / CAST(p.value AS DOUBLE) END AS yoy_pct
+FROM by_category n LEFT JOIN by_category p
+  ON p.month = n.month - INTERVAL 1 YEAR AND p.warehouse_id = n.warehouse_id AND p.product_category = n.product_category
+WHERE n.month >= DATE '2022-01-01'"""
+
+INVENTORY_TURNOVER_SQL = "WITH " + HOLDINGS_CTE + """,
 stock AS (
-  SELECT warehouse_id, product_category, month, CAST(sum(avg_on_hand) AS DECIMAL(38,6)) AS avg_on_hand FROM (
-    SELECT p.warehouse_id, d.product_category, CAST(date_trunc('month', p.snapshot_date) AS DATE) AS month,
-           p.product_id, avg(p.quantity_on_hand) AS avg_on_hand
-    FROM positions p JOIN dim_product d ON d.product_id = p.product_id
-    GROUP BY 1, 2, 3, 4)
-  GROUP BY 1, 2, 3
+  SELECT warehouse_id, product_category, CAST(date_trunc('month', day) AS DATE) AS month,
+         CAST(sum(quantity_on_hand) AS DOUBLE) / day(last_day(day)) AS avg_on_hand
+  FROM levels JOIN days ON day >= snapshot_date AND day < until
+  GROUP BY 1, 2, 3, last_day(day)
 ),
 picked AS (
   SELECT m.warehouse_id, d.product_category, CAST(date_trunc('month', m.transaction_timestamp) AS DATE) AS month,
@@ -268,6 +292,6 @@ picked AS (
 SELECT coalesce(s.month, k.month) AS month, coalesce(s.warehouse_id, k.warehouse_id) AS warehouse_id,
        coalesce(s.product_category, k.product_category) AS product_category,
        CAST(coalesce(k.units_picked, 0) AS DECIMAL(38,2)) AS units_picked, s.avg_on_hand,
-       CASE WHEN s.avg_on_hand > 0 THEN CAST(coalesce(k.units_picked, 0) AS DOUBLE) / CAST(s.avg_on_hand AS DOUBLE) END AS turnover
+       CASE WHEN s.avg_on_hand > 0 THEN CAST(coalesce(k.units_picked, 0) AS DOUBLE) / s.avg_on_hand END AS turnover
 FROM stock s FULL JOIN picked k
   ON s.warehouse_id = k.warehouse_id AND s.product_category = k.product_category AND s.month = k.month"""
