@@ -74,3 +74,9 @@ def minutes_between(later, earlier) -> Column:
 def hours_between(later, earlier) -> Column:
     """Hours from ``earlier`` to ``later`` as DOUBLE (negative if reversed)."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(3_600_000_000.0)
+
+
+def holds_one_object(text: str) -> Column:
+    """Whether a JSON text is a single object with nothing after it, which the JSON reader itself does not check."""
+    objects = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<struct<any: string>>")
+    return F.coalesce(F.size(objects) == 1, F.lit(False))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstack.functions.parsing import holds_one_object
 from shelfstack.operators.star import DIMENSION_SHAPES
 
 # The dimension that each kind of record feeds, and its id.
@@ -23,7 +24,7 @@ def parse_records(feed: DataFrame) -> DataFrame:
     is no JSON object, a value can't be read, is missing or too long, or a
     rating is not between 0 and 5.
     """
-    entries = F.map_entries(F.from_json("payload", "map<string,string>"))
+    entries = F.map_entries(F.when(holds_one_object("payload"), F.from_json("payload", "map<string,string>")))
     named = F.transform(entries, lambda e: F.struct(
         F.lower(F.regexp_replace(e["key"], "[ _-]", "")).alias("name"), F.nullif(F.trim(e["value"]), F.lit("")).alias("value")
     ))

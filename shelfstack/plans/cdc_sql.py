@@ -133,3 +133,28 @@ SELECT stream, retention_days,
        count(*) FILTER (WHERE d >= DATE '2025-01-01' - retention_days) AS kept_rows,
        count(*) FILTER (WHERE d < DATE '2025-01-01' - retention_days) AS expired_rows
 FROM dated GROUP BY 1, 2"""
+
+RESTOCK_ALERT_STREAM_SQL = "WITH " + DECODED_CTE.replace("FROM cdc_feed", "FROM cdc_feed WHERE arrival_ts >= TIMESTAMPTZ '2024-12-20 00:00:00+00'") + """,
+ordered AS (
+  SELECT *, lag(op) OVER w AS prev_op, lag(qty) OVER w AS prev_qty
+  FROM firsts WINDOW w AS (PARTITION BY wh, sku ORDER BY ts, seq NULLS FIRST, record_id)
+),
+raised AS (
+  SELECT *, 'LOW_STOCK' AS alert_type FROM ordered WHERE op <> 'DELETE' AND qty < 10
+  UNION ALL
+  SELECT *, 'ANOMALY' FROM ordered WHERE op <> 'DELETE' AND prev_op <> 'DELETE' AND abs(qty - prev_qty) > 100
+)
+SELECT record_id, alert_type, wh, sku, qty, ts FROM raised
+WHERE CAST(timezone('UTC', ts) AS DATE) >= DATE '2024-12-25'"""
+
+RECOVER_STOCK_AFTER_FAILOVER_SQL = "WITH " + DECODED_CTE + """,
+then_held AS (
+  SELECT * FROM decoded WHERE arrival_ts <= TIMESTAMPTZ '2024-12-20 08:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY wh, sku ORDER BY """ + WINNER_ORDER + """) = 1
+),
+now_held AS (
+  SELECT * FROM decoded WHERE arrival_ts <= TIMESTAMPTZ '2024-12-20 15:30:00+00'
+  QUALIFY row_number() OVER (PARTITION BY wh, sku ORDER BY """ + WINNER_ORDER + """) = 1
+)
+SELECT wh, sku, s.qty AS snapshot_qty, n.qty AS recovered_qty
+FROM (SELECT * FROM then_held WHERE op <> 'DELETE') s FULL JOIN (SELECT * FROM now_held WHERE op <> 'DELETE') n USING (wh, sku)"""

@@ -16,13 +16,16 @@ from shelfstack.plans import common
 from shelfstack.session import new_work_dir, table_path
 from shelfstack.sources.catalog import CDC_FEED, DELIVERIES, FULFILLMENT, LANDING, read_table
 from shelfstack.operators.silver import landing_as_bronze, typed_rows
-from shelfstack.streaming import cdc, domain, jobs
+from shelfstack.streaming import alerts, cdc, domain, jobs, recovery
 from shelfstack.streaming.sinks import read_table as read_table_of_batches
 
 # Replay point of the historical state and clock of changelog compaction.
 STATE_UNTIL = "2024-12-15 00:00:00"
 COMPACT_AS_OF = "2025-01-01 00:00:00"
 RETENTION_AS_OF = "2025-01-01"
+# The alert consumer's first start, and the failure that current stock is recovered from.
+ALERTS_SINCE = "2024-12-20 00:00:00"
+FAILED_AT = "2024-12-20 15:30:00"
 # Retention of each stream in days.
 RETENTION_DAYS = {"cdc": 30, "deliveries": 90, "fulfillment": 30}
 
@@ -40,7 +43,7 @@ def _operational(spark: SparkSession, root: str) -> str:
 def _event_log(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "cdc_event_log")
     jobs.run(jobs.event_log_consumer(_feed(spark, root), f"{work}/log", f"{work}/_checkpoint"))
-    return spark.read.parquet(f"{work}/log")
+    return jobs.read_event_log(spark, f"{work}/log")
 
 
 def _state(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +147,29 @@ def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     return cdc.anomaly_alerts(cdc.first_copies(_decoded(spark, root)))
 
 
+def restock_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Low-stock and anomaly alerts on events since the consumer's start, in a stream table that keeps them seven days."""
+    common.start(spark)
+    work = new_work_dir(spark, "restock_alerts")
+    jobs.run(alerts.alert_consumer(_feed(spark, root), f"{work}/published", f"{work}/_checkpoint", ALERTS_SINCE))
+    published = alerts.read_alerts(spark, f"{work}/published")
+    lifecycle.apply_retention(published, "ts", f"{work}/stream", RETENTION_AS_OF, alerts.ALERT_DAYS)
+    return spark.read.schema(published.schema).parquet(f"{work}/stream").select("record_id", "alert_type", "wh", "sku", "qty", "ts")
+
+
+def recover_stock_after_failover(spark: SparkSession, root: str) -> DataFrame:
+    """Stock in the last snapshot before a failure, and as recovered by a replay of the records after it."""
+    common.start(spark)
+    work = new_work_dir(spark, "failover")
+    log = read_table(spark, root, CDC_FEED)
+    taken = recovery.last_snapshot_before(FAILED_AT)
+    recovery.write_snapshot(log, taken, f"{work}/snapshot")
+    recovered = recovery.recover(log, f"{work}/snapshot", FAILED_AT, work)
+    held, _ = recovery.read_snapshot(spark, f"{work}/snapshot")
+    in_stock = [df.where("op <> 'DELETE'").select("wh", "sku", F.col("qty").alias(name)) for df, name in ((held, "snapshot_qty"), (recovered, "recovered_qty"))]
+    return in_stock[0].join(in_stock[1], ["wh", "sku"], "full_outer")
+
+
 def apply_retention(spark: SparkSession, root: str) -> DataFrame:
     """Expire events past each stream's retention; report kept and expired rows."""
     common.start(spark)
@@ -255,10 +281,10 @@ def cdc_fan_out(spark: SparkSession, root: str) -> DataFrame:
         progress = q.lastProgress or {}
         last_batch[name] = int(progress.get("batchId", -1))
     sinks = {
-        "operational": spark.read.parquet(f"{work}/operational/deduped"),
-        "event_log": spark.read.parquet(f"{work}/event_log"),
-        "state": spark.read.parquet(f"{work}/state"),
-        "kpis_hourly": spark.read.parquet(f"{work}/kpis"),
+        "operational": read_table_of_batches(spark, f"{work}/operational/deduped"),
+        "event_log": jobs.read_event_log(spark, f"{work}/event_log"),
+        "state": read_table_of_batches(spark, f"{work}/state"),
+        "kpis_hourly": read_table_of_batches(spark, f"{work}/kpis"),
     }
     out = None
     for name, df in sinks.items():

@@ -57,8 +57,7 @@ GROUP BY 1, 2, 3, 4"""
 NET_MOVEMENTS_SQL = "WITH " + TYPED_ROWS_CTE + """,
 latest AS (
   SELECT * FROM flagged
-  WHERE transaction_id IS NOT NULL AND warehouse_id IS NOT NULL AND product_id IS NOT NULL
-    AND quantity IS NOT NULL AND transaction_type IN ('receipt', 'pick', 'adjustment')
+  WHERE transaction_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC NULLS LAST,
     source_file DESC NULLS LAST, transaction_id DESC NULLS LAST, transaction_timestamp DESC NULLS LAST,
     warehouse_id DESC NULLS LAST, product_id DESC NULLS LAST, sku DESC NULLS LAST,
@@ -71,4 +70,7 @@ SELECT warehouse_id, product_id,
        CAST(coalesce(sum(quantity) FILTER (WHERE transaction_type = 'receipt'), 0)
           - coalesce(sum(quantity) FILTER (WHERE transaction_type = 'pick'), 0)
           + coalesce(sum(quantity) FILTER (WHERE transaction_type = 'adjustment'), 0) AS DECIMAL(38,2)) AS net
-FROM latest GROUP BY 1, 2"""
+FROM latest
+WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+  AND transaction_type IN ('receipt', 'pick', 'adjustment')
+GROUP BY 1, 2"""

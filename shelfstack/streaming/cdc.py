@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstack.functions.parsing import utc_date
+from shelfstack.functions.parsing import holds_one_object, utc_date
 from shelfstack.operators.ordered import previous_in_key
 from shelfstack.session import broadcast_if_small
 
@@ -38,7 +38,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
     text = F.from_json("payload", _PAYLOAD_AS_TEXT, {"columnNameOfCorruptRecord": "_corrupt"})
     wh_number = F.from_json("payload", "wh bigint")
     return raw.select(
-        "record_id", "arrival_ts", "payload", text.alias("p"), wh_number["wh"].alias("_wh_number")
+        "record_id", "arrival_ts", "payload", text.alias("p"), wh_number["wh"].alias("_wh_number"), holds_one_object("payload").alias("_alone"),
     )
 
 
@@ -49,7 +49,7 @@ def _decoded_columns() -> dict[str, Column]:
     qty = F.when(qty_text.rlike(r"^[0-9]+$"), qty_text.try_cast("int"))
     seq_text = p["seq"]
     return {
-        "is_object": p.isNotNull() & p["_corrupt"].isNull(),
+        "is_object": F.col("_alone") & p.isNotNull() & p["_corrupt"].isNull(),
         "op": op,
         "op_ok": op.isin(*OPERATIONS),
         "wh": F.col("_wh_number").try_cast("int"),

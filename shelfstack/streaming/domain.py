@@ -20,38 +20,39 @@ STAGES = ["pick", "pack", "ship", "deliver"]
 MAX_TRANSIT_DAYS = 90
 
 
-def latest_complete_versions(typed: DataFrame) -> DataFrame:
-    """Each transaction's latest-ingested complete version (incomplete rows ignored).
+def latest_versions(typed: DataFrame) -> DataFrame:
+    """Each transaction's latest-ingested version, complete or not.
 
     An aggregation keyed by transaction id (partial before the shuffle), so
     it also runs as a streaming aggregation whose state holds one version
     per id.  Ties in ingestion time break as in silver.
     """
-    valid = typed.where(
-        F.col("transaction_id").isNotNull()
-        & F.col("warehouse_id").isNotNull()
-        & F.col("product_id").isNotNull()
-        & F.col("quantity").isNotNull()
-        & F.col("transaction_type").isin(*MOVEMENT_TYPES)
-    )
     # Greatest first by these columns, NULLs lowest: the silver tie-break order.
     order = F.struct(
         "ingestion_timestamp", "source_file", "transaction_id", "transaction_timestamp", "warehouse_id",
         "product_id", "sku", "transaction_type", "quantity", "unit_price", "currency", "source_system", "batch_id",
     )
-    return valid.groupBy("transaction_id").agg(
+    return typed.where("transaction_id is not null").groupBy("transaction_id").agg(
         F.max_by(F.struct("warehouse_id", "product_id", "transaction_type", "quantity"), order).alias("v")
     ).select("transaction_id", "v.warehouse_id", "v.product_id", "v.transaction_type", "v.quantity")
 
 
 def movement_totals(latest: DataFrame) -> DataFrame:
-    """Received, picked and adjusted quantity and the net per warehouse and product."""
+    """Received, picked and adjusted quantity and the net per warehouse and product.
+
+    A transaction whose latest version is incomplete or of another type counts
+    nowhere; its earlier versions don't come back.
+    """
+    counted = latest.where(
+        F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+        & F.col("transaction_type").isin(*MOVEMENT_TYPES)
+    )
     t, q = F.col("transaction_type"), F.col("quantity")
 
     def total(kind: str):
         return F.coalesce(F.sum(F.when(t == kind, q)), F.lit(0)).cast("decimal(38,2)")
 
-    sums = latest.groupBy("warehouse_id", "product_id").agg(
+    sums = counted.groupBy("warehouse_id", "product_id").agg(
         total("receipt").alias("received"), total("pick").alias("picked"), total("adjustment").alias("adjusted")
     )
     return sums.withColumn(
@@ -60,12 +61,8 @@ def movement_totals(latest: DataFrame) -> DataFrame:
 
 
 def net_movements(typed: DataFrame) -> DataFrame:
-    """Received, picked and adjusted quantity per warehouse and product.
-
-    Incomplete rows are ignored; of the remaining versions of a transaction
-    the latest-ingested one counts, so a correction replaces its original.
-    """
-    return movement_totals(latest_complete_versions(typed))
+    """Received, picked and adjusted quantity per warehouse and product, by each transaction's latest version."""
+    return movement_totals(latest_versions(typed))
 
 
 def match_deliveries(events: DataFrame, max_transit_days: int = MAX_TRANSIT_DAYS) -> DataFrame:

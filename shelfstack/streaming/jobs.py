@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfstack.session import is_directory
 from shelfstack.streaming import cdc, domain
-from shelfstack.streaming.sinks import latest_by_batch, read_batches, read_latest, read_table, upsert_batch, write_batch
+from shelfstack.streaming.sinks import declare_table, latest_by_batch, read_batches, read_latest, read_table, upsert_batch, write_batch
 
 # Redeliveries of an event arrive within this delay of its first copy.
 REDELIVERY_WINDOW = "15 minutes"
@@ -109,6 +109,12 @@ def event_log_consumer(raw_stream: DataFrame, out: str, checkpoint: str):
     )
 
 
+def read_event_log(spark: SparkSession, out: str) -> DataFrame:
+    """All events of the log; none if the feed had no valid ones."""
+    columns = "record_id long, arrival_ts timestamp, op string, sku string, wh int, qty int, ts timestamp, seq long, event_date date"
+    return spark.read.schema(columns).parquet(out)
+
+
 def state_consumer(raw_stream: DataFrame, out: str, checkpoint: str):
     """Keep each key's winning event in the state store; upsert changed keys.
 
@@ -151,6 +157,7 @@ def kpi_consumer(events: DataFrame, out: str, checkpoint: str, size: str):
     included.
     """
     kpis = cdc.windowed_kpis(events.withWatermark("ts", KPI_LATENESS), size)
+    declare_table(events.sparkSession, out, kpis.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, out, batch_id, ["window_start", "wh"])
@@ -196,8 +203,8 @@ def read_fulfillment(spark: SparkSession, out: str) -> DataFrame:
 
 
 def movements_consumer(typed: DataFrame, out: str, checkpoint: str):
-    """Latest complete version per transaction as a streaming aggregation."""
-    return _upsert_aggregate(domain.latest_complete_versions(typed), out, checkpoint, ["transaction_id"])
+    """Latest version per transaction as a streaming aggregation."""
+    return _upsert_aggregate(domain.latest_versions(typed), out, checkpoint, ["transaction_id"])
 
 
 def read_movements(spark: SparkSession, out: str) -> DataFrame:

@@ -23,14 +23,20 @@ def _schema_path(path: str) -> str:
     return f"{path}/_schema"
 
 
+def declare_table(spark: SparkSession, path: str, schema: str | StructType) -> None:
+    """Store a table's columns, so that it can be read before it has any rows."""
+    if not path_exists(spark, f"{_schema_path(path)}/_SUCCESS"):
+        columns = spark.createDataFrame([], schema).schema.json()
+        spark.createDataFrame([(columns,)], "columns string").write.mode("overwrite").parquet(_schema_path(path))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of the table at ``path`` with ``df``.
 
     The first batch also stores the table's columns, so a table that has had
     only empty batches can be read.
     """
-    if not path_exists(df.sparkSession, f"{_schema_path(path)}/_SUCCESS"):
-        df.sparkSession.createDataFrame([(df.schema.json(),)], "columns string").write.mode("overwrite").parquet(_schema_path(path))
+    declare_table(df.sparkSession, path, df.schema)
     (
         df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")

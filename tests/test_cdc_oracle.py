@@ -25,6 +25,8 @@ CASES = [
     (streams.cdc_kpis_hourly, sql.CDC_KPIS_HOURLY_SQL),
     (streams.current_stock_by_category, sql.CURRENT_STOCK_BY_CATEGORY_SQL),
     (streams.apply_retention, sql.APPLY_RETENTION_SQL),
+    (streams.restock_alert_stream, sql.RESTOCK_ALERT_STREAM_SQL),
+    (streams.recover_stock_after_failover, sql.RECOVER_STOCK_AFTER_FAILOVER_SQL),
 ]
 
 

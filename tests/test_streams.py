@@ -88,19 +88,26 @@ def test_reject_reasons_in_order(spark):
     assert [(r.op, r.sku, r.wh, r.qty) for r in ok] == [("DELETE", "a1", 7, None)]
 
 
-def test_current_state_follows_event_time(spark):
-    # Made-up events: a corrected level, deleted goods, an update that arrives after its delete, and a tie.
-    feed = _feed(spark, [
-        '{"op":"INSERT","sku":"KX9","wh":311,"qty":64,"ts":"2024-11-03T15:00:00.000Z"}',
-        '{"op":"UPDATE","sku":"KX9","wh":311,"qty":58,"ts":"2024-11-03T15:01:00.000Z"}',
-        '{"op":"DELETE","sku":"MM4","wh":311,"ts":"2024-11-03T15:02:00.000Z"}',
-        '{"op":"DELETE","sku":"PT2","wh":311,"ts":"2024-11-03T15:05:00.000Z"}',
-        '{"op":"UPDATE","sku":"PT2","wh":311,"qty":5,"ts":"2024-11-03T15:00:00.000Z"}',
-        '{"op":"UPDATE","sku":"RW6","wh":312,"qty":33,"ts":"2024-11-03T15:00:00.000Z","seq":2}',
-        '{"op":"UPDATE","sku":"RW6","wh":312,"qty":1,"ts":"2024-11-03T15:00:00.000Z"}',
-    ])
-    state = {(r.wh, r.sku): r.qty for r in cdc.current_state(cdc.decode_cdc(feed)).collect()}
-    assert state == {(311, "kx9"): 58, (312, "rw6"): 33}
+# Made-up histories of one key, as (operation, level, second of the event, sequence) in the order of arrival, and its stock.
+HISTORIES = {
+    "no history": ([], None),
+    "one level": ([("INSERT", 12, 30, None)], 12),
+    "an update of an unknown key puts it in stock": ([("UPDATE", 12, 30, None)], 12),
+    "the newest event counts, not the last to arrive": ([("UPDATE", 21, 50, None), ("UPDATE", 22, 40, None)], 21),
+    "of equal times the greatest sequence counts": ([("UPDATE", 21, 40, 9), ("UPDATE", 22, 40, 8)], 21),
+    "an event without a sequence comes before one with": ([("UPDATE", 21, 40, -3), ("UPDATE", 22, 40, None)], 21),
+    "of events that tie in both the last to arrive counts": ([("UPDATE", 21, 40, 1), ("UPDATE", 22, 40, 1)], 22),
+    "a deleted key is out of stock": ([("INSERT", 12, 30, None), ("DELETE", None, 31, None)], None),
+    "a late update does not revive a deleted key": ([("DELETE", None, 31, None), ("UPDATE", 12, 30, None)], None),
+    "a key can come back": ([("DELETE", None, 31, None), ("INSERT", 0, 32, None)], 0),
+}
+
+
+@pytest.mark.parametrize("history,stock", HISTORIES.values(), ids=HISTORIES)
+def test_current_stock_of_a_key(spark, history, stock):
+    rows = [(k, op, "tea", 55, qty, dt.datetime(2024, 12, 3, 9, 0, second), seq) for k, (op, qty, second, seq) in enumerate(history)]
+    events = spark.createDataFrame(rows, "record_id long, op string, sku string, wh int, qty int, ts timestamp, seq long")
+    assert [r["qty"] for r in cdc.current_state(events).collect()] == ([] if stock is None else [stock])
 
 
 def test_dedupe_keeps_first_copy(spark):
@@ -132,27 +139,60 @@ def test_kpis_hourly_equal_sum_of_five_minute(spark, data_dir):
     assert hourly.exceptAll(five.select(*hourly.columns)).count() == 0
 
 
-def test_the_last_event_of_a_day_sets_stock(spark):
-    """Levels replace stock, a DELETE leaves no row, and cost and sales come from transactions (all made up)."""
-    feed = _feed(spark, [
-        '{"op":"INSERT","sku":"QN5","wh":318,"qty":80,"ts":"2024-11-05T08:00:00.000Z"}',
-        '{"op":"UPDATE","sku":"QN5","wh":318,"qty":70,"ts":"2024-11-05T08:01:00.000Z"}',
-        '{"op":"DELETE","sku":"QN5","wh":318,"ts":"2024-11-06T08:02:00.000Z"}',
-        '{"op":"UPDATE","sku":"QN5","wh":318,"qty":4,"ts":"2024-11-07T08:03:00.000Z"}',
-        '{"op":"INSERT","sku":"ZZ","wh":318,"qty":9,"ts":"2024-11-05T08:00:00.000Z"}',
-    ])
-    products = spark.createDataFrame([(7, "qn5"), (8, "QN5")], "product_id int, sku string")
-    sold = spark.createDataFrame(
-        [(1, "2024-11-05 10:00:00", 318, 7, "pick", 14, 2)],
-        "transaction_id long, at string, warehouse_id int, product_id int, transaction_type string, quantity int, unit_price int",
-    ).selectExpr("*", "cast(at as timestamp) transaction_timestamp")
-    levels = cdc.closing_levels(cdc.decode_cdc(feed), products)
-    got = gold.daily_inventory_snapshot(gold.positions_at_levels(sold, levels)).collect()
-    assert {(r.snapshot_date.day, r.product_id): (r.total_quantity, r.total_value, r.avg_daily_sales_7d, r.stockout_risk) for r in got} == {
-        (5, 7): (70, 140, 2, "LOW"), (7, 7): (4, None, 2, "HIGH"), (5, 8): (70, None, 0, "UNKNOWN"), (7, 8): (4, None, 0, "UNKNOWN"),
+def test_closing_levels_of_a_day(spark):
+    """The day's last event counts; a day that ends with a DELETE has none, nor has an unknown SKU."""
+    hours = [(2, 6, "UPDATE", 31), (2, 23, "UPDATE", 17), (3, 1, "UPDATE", 40), (3, 2, "DELETE", None), (5, 12, "INSERT", 0)]
+    rows = [(k, op, sku, 55, qty, dt.datetime(2024, 12, day, hour), None) for k, (day, hour, op, qty) in enumerate(hours) for sku in ("tea", "soap")]
+    events = spark.createDataFrame(rows, "record_id long, op string, sku string, wh int, qty int, ts timestamp, seq long")
+    products = spark.createDataFrame([(901, "TEA"), (902, "Tea")], "product_id int, sku string")
+    got = {(r["snapshot_date"].day, r["product_id"]): r["level"] for r in cdc.closing_levels(events, products).collect()}
+    assert got == {(2, 901): 17, (2, 902): 17, (5, 901): 0, (5, 902): 0}
+
+
+def test_levels_replace_stock_but_not_sales(spark):
+    """Positions exist where a level is known; cost and sales come from transactions of the same product."""
+    day = lambda n: dt.date(2024, 12, n)
+    levels = spark.createDataFrame([(day(4), 55, 901, 60), (day(6), 55, 901, 50), (day(4), 55, 903, 5)], "snapshot_date date, warehouse_id int, product_id int, level int")
+    picks = [(1, dt.datetime(2024, 12, 4, 8), 55, 901, "pick", 21, 3), (2, dt.datetime(2024, 12, 5, 8), 55, 901, "pick", 7, 4), (3, dt.datetime(2024, 12, 4, 8), 55, 902, "pick", 7, 9)]
+    columns = "transaction_id long, transaction_timestamp timestamp, warehouse_id int, product_id int, transaction_type string, quantity int, unit_price int"
+    got = gold.positions_at_levels(spark.createDataFrame(picks, columns), levels).collect()
+    assert {(r["snapshot_date"].day, r["product_id"]): (r["quantity_on_hand"], r["unit_cost"], r["avg_daily_sales_7d"]) for r in got} == {
+        (4, 901): (60, 3, 3), (6, 901): (50, None, 4), (4, 903): (5, None, 0),
     }
 
 
+def test_only_the_latest_version_of_a_movement_counts(spark):
+    """Worked out by hand: an incomplete latest version takes its transaction out."""
+    from shelfstack.streaming import domain
+
+    rows = [
+        (1, 1, 7, 70, "receipt", 9), (1, 2, 7, 70, "receipt", 5),  # corrected to 5
+        (2, 1, 7, 70, "pick", 4), (2, 2, 7, 70, "pick", None),  # its quantity got lost
+        (3, 1, 7, 70, "adjustment", -2), (4, 3, 7, 70, "pick", 1), (4, 2, 7, 71, "pick", 8),  # the newer one is on product 70
+        (5, 1, 7, 72, "pick", 3), (5, 2, 7, 72, "transfer", 3), (None, 1, 7, 70, "receipt", 100),
+    ]
+    columns = "transaction_id long, version int, warehouse_id int, product_id int, transaction_type string, quantity int"
+    other = [f"string(null) {c}" for c in ("source_file", "transaction_timestamp", "sku", "unit_price", "currency", "source_system", "batch_id")]
+    typed = spark.createDataFrame(rows, columns).selectExpr("*", "version as ingestion_timestamp", *other)
+    assert [tuple(r) for r in domain.net_movements(typed).collect()] == [(7, 70, 5, 1, -2, 2)]
+
+
+def test_feed_without_valid_events_gives_empty_results(spark, tmp_path):
+    """Also covers texts that hold more than one JSON object; all made up."""
+    event = '{"op":"UPDATE","sku":"tea","wh":55,"qty":3,"ts":"2024-12-21T09:00:00.000Z"}'
+    feed = _feed(spark, [event + " x", event + event, event + "," + event, "[" + event + "]", "", None, "{"])
+    assert {r["reason"] for r in cdc.cdc_rejects(feed).collect()} == {"malformed"}
+    root = str(tmp_path)
+    feed.write.parquet(f"{root}/cdc_feed.parquet")
+    spark.createDataFrame([], "warehouse_id int, warehouse_name string, region string").write.parquet(f"{root}/dim_warehouse.parquet")
+    for job in (streams.cdc_event_log, streams.cdc_state_as_of, streams.compact_changelog, streams.cdc_kpis_hourly,
+                streams.restock_alert_stream, streams.recover_stock_after_failover):
+        assert job(spark, root).collect() == [], job.__name__
+    assert {r["consumer"]: r["rows"] for r in streams.cdc_fan_out(spark, root).collect()} == dict.fromkeys(
+        ["operational", "event_log", "state", "kpis_hourly"], 0
+    )
+
+
 def test_upsert_table_reads_the_same_with_snapshots(spark, tmp_path):
     from shelfstack.streaming.sinks import read_latest, upsert_batch
 
