@@ -36,6 +36,9 @@ BEFORE_SPACE_END = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 #: How byte-level tokenizers of this kind split a text into words before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space that are merged without splitting first: on very long ones the splitter runs out of stack.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
 
 def byte_values() -> dict[str, int]:
     """The byte that each printable stand-in character of a byte-level vocabulary means."""
@@ -111,7 +114,7 @@ class FragmentEncoder:
         self.not_space = ~np.isin(np.arange(256), BEFORE_SPACE_END)
         self.ids, self.special = words.ids, words.special
         self.find_special = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if self.special else None
-        self.merge = tiktoken.Encoding("fragments", pat_str=SPLIT, mergeable_ranks=words.ranks, special_tokens={}).encode_ordinary
+        self.words = tiktoken.Encoding("fragments", pat_str=SPLIT, mergeable_ranks=words.ranks, special_tokens={})
         self.forget()
 
     def forget(self) -> None:
@@ -135,6 +138,16 @@ class FragmentEncoder:
         at = (np.flatnonzero(cut) + 1).tolist()
         return [text[a:b] for a, b in zip([0, *at], [*at, len(text)])]
 
+    def merge(self, text: str) -> list[int]:
+        """Ranks of the tokens of a text without special strings."""
+        ranks, start = [], 0
+        for found in LONG_SPACE.finditer(text):
+            # Its last character belongs to what follows, if anything does.
+            end = found.end() - (found.end() < len(text))
+            ranks += self.words.encode_ordinary(text[start : found.start()]) + self.words._encode_single_piece(text[found.start() : end])
+            start = end
+        return ranks + self.words.encode_ordinary(text[start:])
+
     def _add(self, fragment: bytes) -> int:
         if fragment in self.special:
             self.flat.append(self.special[fragment])

@@ -8,8 +8,6 @@ per slot, SLOTS at most) ever reach the driver.
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,36 +33,23 @@ def first_map(shards: int) -> dict[int, int]:
 def rebalance(slots: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
     """An edited map whose shards hold nearly equal bytes.
 
-    The fullest shard hands slots to the emptiest, each time the largest slot
-    that narrows the gap, until none does.  Shards may be added this way: new
-    ones start empty.
+    From the largest slot down, each stays where it is if its shard then has an
+    equal share at most, or nothing else; if not, it goes to the emptiest shard.
+    Shards may be added this way: new ones start empty.
     """
-    edited, load, held = dict(slots), [0] * shards, [[] for _ in range(shards)]
-    for slot, shard in slots.items():
-        load[shard] += sizes.get(slot, 0)
-        held[shard].append((sizes.get(slot, 0), slot))
-    for own in held:
-        own.sort()
-    full = [(-load[k], k) for k in range(shards)]
-    heapq.heapify(full)
-    while full:
-        top, shard = heapq.heappop(full)
-        if -top != load[shard]:
-            heapq.heappush(full, (-load[shard], shard))
-            continue
-        empty = min(range(shards), key=load.__getitem__)
-        gap = load[shard] - load[empty]
-        moved = next((x for x in reversed(held[shard]) if 0 < x[0] < gap), None)
-        if moved is None:
+    edited, load = dict(slots), [0] * shards
+    # Slots above an equal share of the rest fill shards of their own.
+    rest, free = sum(sizes.values()), shards
+    for size in sorted(sizes.values(), reverse=True):
+        if free == 1 or size * free <= rest:
             break
-        # A slot of about half the gap closes it; anything below the gap still narrows it.
-        moved = min((x for x in held[shard] if 0 < x[0] < gap), key=lambda x: abs(x[0] - gap / 2))
-        held[shard].remove(moved)
-        held[empty].append(moved)
-        edited[moved[1]] = empty
-        load[shard] -= moved[0]
-        load[empty] += moved[0]
-        heapq.heappush(full, (-load[shard], shard))
+        rest, free = rest - size, free - 1
+    share = -(-rest // free)
+    for slot, shard in sorted(slots.items(), key=lambda x: (-sizes.get(x[0], 0), x[0])):
+        size = sizes.get(slot, 0)
+        if shard >= shards or (load[shard] and load[shard] + size > share):
+            shard = edited[slot] = min(range(shards), key=load.__getitem__)
+        load[shard] += size
     return edited
 
 

@@ -253,3 +253,32 @@ def test_empty_tables(spark):
     assert quality.ledger(none).count() == 0
     assert language.predict(none, language.learn(none.withColumn("lang", F.lit("xa")))).count() == 0
     assert decontaminate.find_items(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("giant", [0, 900_000])
+def test_shards_get_equal_shares_and_few_slots_move(giant):
+    rng = random.Random(6)
+    sizes = {slot: int(rng.paretovariate(2) * 100) for slot in range(4000)} | {7: giant}
+    slots = sharding.first_map(24)
+    for shards in (24, 25):
+        balanced = sharding.rebalance(slots, sizes, shards)
+        load = [0] * shards
+        for slot, shard in balanced.items():
+            load[shard] += sizes.get(slot, 0)
+        even = sorted(load)[: -1 if giant else None]
+        assert even[-1] < 1.01 * even[0] and (not giant or max(load) == giant)
+        assert sharding.rebalance(balanced, sizes, shards) == balanced
+        moved = sum(sizes.get(slot, 0) for slot in slots if balanced[slot] != slots[slot])
+        assert shards == 24 or moved < 1.5 * even[0]  # about what the new shard holds
+        slots = balanced
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_very_long_white_space_is_encoded():
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    theirs = tokenizers.Tokenizer.from_file(path)
+    for text in ("a" + " " * 20_000 + "b", "\n" * 15_000 + " 's", " " * 11_000 + "9", " \t\n" * 4_000):
+        assert bpe.encoder(path).encode([text.encode()])[0].tolist() == theirs.encode(text, add_special_tokens=False).ids
+    assert len(bpe.encoder(path).encode([(" " * 1_000_000 + "a").encode()])[0]) > 0
