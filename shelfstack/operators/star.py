@@ -29,13 +29,14 @@ FACT_COLUMNS = [
 ]
 
 
-def conform_fact(merged: DataFrame, products: DataFrame) -> DataFrame:
+def conform_fact(merged: DataFrame, products: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Load merged silver rows into the declared fact shape.
 
     Rows missing a NOT NULL column, with an empty or over-long label, or
     with a product the dimension does not know are left out.  Unit cost is
     the price at four decimals and total value their exact product.  Unknown
-    warehouses stay: reports drop them by joining.
+    warehouses stay: reports drop them by joining.  Columns named in ``keep``
+    stay as they are.
     """
     valid = merged.where(
         F.col("transaction_id").isNotNull()
@@ -65,6 +66,7 @@ def conform_fact(merged: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("quantity") * unit_cost).cast("decimal(18,4)").alias("total_value"),
         "source_system",
         F.col("batch_id").cast("string").alias("batch_id"),
+        *keep,
     )
 
 

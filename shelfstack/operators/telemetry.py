@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstack.functions.parsing import utc_date
-from shelfstack.operators.ordered import running_count
+from shelfstack.functions.parsing import minutes_between, utc_date
+from shelfstack.operators.ordered import following_min, running_count
 
 # Catalog schemas that never hold user tables.
 SYSTEM_SCHEMAS = ["pg_catalog", "information_schema"]
@@ -191,3 +191,26 @@ def overlapping_writers(writes: DataFrame) -> DataFrame:
         F.greatest("s1", "s2").alias("overlap_start"),
         F.least("e1", "e2").alias("overlap_end"),
     )
+
+
+def conflict_reruns(queries: DataFrame) -> DataFrame:
+    """Each load that a serialization conflict failed, with the first successful rerun after it.
+
+    A rerun is by the same user into the same table.  It is found by one pass
+    over the loads in order of time, which a busy table doesn't send to one task.
+    """
+    loads = queries.where("target_table is not null").select(
+        "query", "userid", "usename", "target_table", "endtime", (F.col("status") == "success").alias("worked"), "starttime",
+        F.coalesce(F.col("err_reason").ilike("%serializ%"), F.lit(False)).alias("failed"),
+    ).where("worked or failed")
+    # A failed load looks from its end on; a rerun that starts at this very time counts.
+    timed = loads.withColumns({
+        "at": F.when(F.col("failed"), F.col("endtime")).otherwise(F.col("starttime")),
+        "rerun": F.when(~F.col("failed"), F.struct("starttime", "query", "endtime")),
+        "follows": ~F.col("failed"),
+    })
+    found = following_min(timed, ["userid", "target_table"], ["at", "follows", "query"], "rerun", "next").where("failed")
+    return found.select(
+        "query", "usename", "target_table", F.col("endtime").alias("failed_at"), F.col("next.query").alias("rerun_query"),
+        F.col("next.endtime").alias("recovered_at"), minutes_between("next.endtime", "endtime").alias("stale_minutes"),
+    )

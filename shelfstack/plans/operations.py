@@ -72,3 +72,9 @@ def recent_error_count(spark: SparkSession, root: str) -> DataFrame:
 def overlapping_writers(spark: SparkSession, root: str) -> DataFrame:
     common.start(spark)
     return telemetry.overlapping_writers(read_table(spark, root, QUERY_LOG))
+
+
+def conflict_reruns(spark: SparkSession, root: str) -> DataFrame:
+    """Whether loads that conflicted were rerun, and how long their tables stayed stale."""
+    common.start(spark)
+    return telemetry.conflict_reruns(read_table(spark, root, QUERY_LOG))

@@ -175,3 +175,11 @@ PROFILE_TABLE_SQL = " UNION ALL ".join(
          strftime(timezone('UTC', min(arrived_at)), '%Y-%m-%d %H:%M:%S.%f'),
          strftime(timezone('UTC', max(arrived_at)), '%Y-%m-%d %H:%M:%S.%f') FROM landing_txn"""]
 )
+
+CONFLICT_RERUNS_SQL = """
+SELECT f.query, f.usename, f.target_table, f.endtime AS failed_at, r.query AS rerun_query, r.endtime AS recovered_at,
+       (epoch_us(r.endtime) - epoch_us(f.endtime)) / 60000000.0 AS stale_minutes
+FROM query_log f LEFT JOIN query_log r
+  ON r.status = 'success' AND r.userid = f.userid AND r.target_table = f.target_table AND r.starttime >= f.endtime
+WHERE f.target_table IS NOT NULL AND f.err_reason ILIKE '%serializ%'
+QUALIFY row_number() OVER (PARTITION BY f.query ORDER BY r.starttime, r.query) = 1"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstack.operators import gold, holdings, master, trends
+from shelfstack.operators import gold, holdings, master, restatement, trends
 from shelfstack.operators.star import build_dim_date, store_fact
 from shelfstack.operators.tables import few_files, materialize
 from shelfstack.plans import common
@@ -218,3 +218,11 @@ def inventory_value_trend(spark: SparkSession, root: str) -> DataFrame:
     values = holdings.month_end_value(held, common.products(spark, root))
     trend = trends.yoy_trend(values, value="inventory_value", first_month=first, last_month=last)
     return trend.withColumnRenamed("value", "inventory_value")
+
+
+def restate_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How each arrival day's new, late and corrected transactions changed the monthly summary."""
+    common.start(spark)
+    work = new_work_dir(spark, "restatement")
+    restatement.restate(common.silver(spark, root), common.products(spark, root), work)
+    return restatement.read_changes(spark, work)

@@ -295,3 +295,29 @@ SELECT coalesce(s.month, k.month) AS month, coalesce(s.warehouse_id, k.warehouse
        CASE WHEN s.avg_on_hand > 0 THEN CAST(coalesce(k.units_picked, 0) AS DOUBLE) / s.avg_on_hand END AS turnover
 FROM stock s FULL JOIN picked k
   ON s.warehouse_id = k.warehouse_id AND s.product_category = k.product_category AND s.month = k.month"""
+
+RESTATE_MONTHLY_SUMMARY_SQL = "WITH " + SILVER_CTE + """,
+versions AS (
+  SELECT *, lead(ingestion_date) OVER (PARTITION BY transaction_id ORDER BY ingestion_date) AS replaced_on
+  FROM silver WHERE transaction_id IS NOT NULL
+),
+counted AS (
+  SELECT v.transaction_id, v.ingestion_date, v.replaced_on, CAST(date_trunc('month', v.transaction_timestamp) AS DATE) AS month,
+         v.warehouse_id, p.product_category, v.quantity, v.quantity * v.unit_price AS value
+  FROM versions v JOIN dim_product p ON p.product_id = v.product_id
+  WHERE v.transaction_timestamp IS NOT NULL AND v.warehouse_id IS NOT NULL AND v.quantity IS NOT NULL AND v.unit_price IS NOT NULL
+    AND length(v.sku) BETWEEN 1 AND 50 AND length(v.transaction_type) <= 20
+),
+signed AS (
+  SELECT n.*, n.ingestion_date AS arrival_date, 1 AS sign, o.transaction_id IS NOT NULL AS known
+  FROM counted n LEFT JOIN counted o ON o.transaction_id = n.transaction_id AND o.replaced_on = n.ingestion_date
+  UNION ALL
+  SELECT *, replaced_on, -1, true FROM counted WHERE replaced_on IS NOT NULL
+),
+sums AS (
+  SELECT arrival_date, month, warehouse_id, product_category, CAST(sum(sign) AS BIGINT) AS transactions_change,
+         CAST(sum(sign * quantity) AS DECIMAL(38,2)) AS quantity_change, CAST(sum(sign * value) AS DECIMAL(38,6)) AS value_change,
+         CAST(coalesce(sum(sign * value) FILTER (WHERE known), 0) AS DECIMAL(38,6)) AS corrected_value
+  FROM signed GROUP BY 1, 2, 3, 4
+)
+SELECT * FROM sums WHERE transactions_change <> 0 OR quantity_change <> 0 OR value_change <> 0 OR corrected_value <> 0"""

@@ -26,6 +26,7 @@ CASES = [
     (checks.quality_rate_failures, sql.QUALITY_RATE_FAILURES_SQL, False),
     (checks.check_freshness, sql.CHECK_FRESHNESS_SQL, False),
     (checks.late_arrivals, sql.LATE_ARRIVALS_SQL, False),
+    (operations.conflict_reruns, sql.CONFLICT_RERUNS_SQL, False),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     ("quality_flags_by_source", sql.QUALITY_FLAGS_BY_SOURCE_SQL, False),
     ("fiscal_period_report", sql.FISCAL_PERIOD_REPORT_SQL, False),
     ("inventory_turnover", sql.INVENTORY_TURNOVER_SQL, False),
+    ("restate_monthly_summary", sql.RESTATE_MONTHLY_SUMMARY_SQL, False),
     ("inventory_value_trend", sql.INVENTORY_VALUE_TREND_SQL, False),
 ]
 
