@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfstack.operators import gold, lifecycle
 from shelfstack.operators.tables import materialize
 from shelfstack.plans import common
-from shelfstack.session import new_work_dir, table_path
+from shelfstack.session import broadcast_if_small, new_work_dir, table_path
 from shelfstack.sources.catalog import CDC_FEED, DELIVERIES, FULFILLMENT, LANDING, read_table
 from shelfstack.operators.silver import landing_as_bronze, typed_rows
 from shelfstack.streaming import alerts, cdc, domain, jobs, recovery
@@ -27,7 +27,7 @@ RETENTION_AS_OF = "2025-01-01"
 ALERTS_SINCE = "2024-12-20 00:00:00"
 FAILED_AT = "2024-12-20 15:30:00"
 # Retention of each stream in days.
-RETENTION_DAYS = {"cdc": 30, "deliveries": 90, "fulfillment": 30}
+RETENTION_DAYS = {"cdc": 30, "movements": 30, "deliveries": 90, "fulfillment": 30}
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
@@ -221,6 +221,24 @@ def net_movements(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def movement_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Daily receipts, picks and adjustments per warehouse, over the days that the movement stream keeps.
+
+    The stream carries what warehouses and the planning system report, not web orders.
+    """
+    common.start(spark)
+    work = new_work_dir(spark, "movement_dashboard")
+    landing_stream = jobs.read_table_stream(spark, table_path(root, LANDING)).where(F.col("source_system").isin("wms", "erp"))
+    typed = typed_rows(landing_as_bronze(landing_stream), common.warehouses(spark, root))
+    jobs.run(jobs.movements_consumer(typed, f"{work}/versions", f"{work}/_checkpoint"))
+    kept = jobs.keep_movements(spark, f"{work}/versions", f"{work}/stream", RETENTION_AS_OF, RETENTION_DAYS["movements"])
+    daily = domain.movement_totals(kept.withColumnRenamed("event_date", "movement_date"), ["movement_date", "warehouse_id"])
+    regions = common.warehouses(spark, root).select("warehouse_id", "region")
+    return daily.join(broadcast_if_small(regions), "warehouse_id", "left").select(
+        "movement_date", "warehouse_id", "region", "movements", "received", "picked", "adjusted", "net"
+    )
+
+
 def match_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Shipments paired with their receipts, from the delivery stream."""
     common.start(spark)

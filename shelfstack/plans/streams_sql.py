@@ -54,7 +54,7 @@ SELECT m.supplier_id, s.supplier_name, s.country, s.rating, count(*) AS deliveri
 FROM matches m LEFT JOIN dim_supplier s ON s.supplier_id = m.supplier_id
 GROUP BY 1, 2, 3, 4"""
 
-NET_MOVEMENTS_SQL = "WITH " + TYPED_ROWS_CTE + """,
+LATEST_VERSIONS_CTE = TYPED_ROWS_CTE + """,
 latest AS (
   SELECT * FROM flagged
   WHERE transaction_id IS NOT NULL
@@ -62,7 +62,9 @@ latest AS (
     source_file DESC NULLS LAST, transaction_id DESC NULLS LAST, transaction_timestamp DESC NULLS LAST,
     warehouse_id DESC NULLS LAST, product_id DESC NULLS LAST, sku DESC NULLS LAST,
     transaction_type DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
-    currency DESC NULLS LAST, source_system DESC NULLS LAST, batch_id DESC NULLS LAST) = 1)
+    currency DESC NULLS LAST, source_system DESC NULLS LAST, batch_id DESC NULLS LAST) = 1)"""
+
+NET_MOVEMENTS_SQL = "WITH " + LATEST_VERSIONS_CTE + """
 SELECT warehouse_id, product_id,
        CAST(coalesce(sum(quantity) FILTER (WHERE transaction_type = 'receipt'), 0) AS DECIMAL(38,2)) AS received,
        CAST(coalesce(sum(quantity) FILTER (WHERE transaction_type = 'pick'), 0) AS DECIMAL(38,2)) AS picked,
@@ -74,3 +76,17 @@ FROM latest
 WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
   AND transaction_type IN ('receipt', 'pick', 'adjustment')
 GROUP BY 1, 2"""
+
+MOVEMENT_DASHBOARD_SQL = "WITH " + LATEST_VERSIONS_CTE.replace("FROM landing_txn l", "FROM landing_txn l WHERE l.source_system IN ('wms', 'erp')") + """,
+daily AS (
+  SELECT CAST(transaction_timestamp AS DATE) AS movement_date, warehouse_id, count(*) AS movements,
+         CAST(coalesce(sum(quantity) FILTER (WHERE transaction_type = 'receipt'), 0) AS DECIMAL(38,2)) AS received,
+         CAST(coalesce(sum(quantity) FILTER (WHERE transaction_type = 'pick'), 0) AS DECIMAL(38,2)) AS picked,
+         CAST(coalesce(sum(quantity) FILTER (WHERE transaction_type = 'adjustment'), 0) AS DECIMAL(38,2)) AS adjusted
+  FROM latest
+  WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+    AND transaction_type IN ('receipt', 'pick', 'adjustment') AND transaction_timestamp >= DATE '2025-01-01' - 30
+  GROUP BY 1, 2)
+SELECT movement_date, d.warehouse_id, w.region, movements, received, picked, adjusted,
+       CAST(received - picked + adjusted AS DECIMAL(38,2)) AS net
+FROM daily d LEFT JOIN dim_warehouse w ON w.warehouse_id = d.warehouse_id"""

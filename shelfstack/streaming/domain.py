@@ -33,27 +33,31 @@ def latest_versions(typed: DataFrame) -> DataFrame:
         "product_id", "sku", "transaction_type", "quantity", "unit_price", "currency", "source_system", "batch_id",
     )
     return typed.where("transaction_id is not null").groupBy("transaction_id").agg(
-        F.max_by(F.struct("warehouse_id", "product_id", "transaction_type", "quantity"), order).alias("v")
-    ).select("transaction_id", "v.warehouse_id", "v.product_id", "v.transaction_type", "v.quantity")
+        F.max_by(F.struct("transaction_timestamp", "warehouse_id", "product_id", "transaction_type", "quantity"), order).alias("v")
+    ).select("transaction_id", "v.*")
 
 
-def movement_totals(latest: DataFrame) -> DataFrame:
-    """Received, picked and adjusted quantity and the net per warehouse and product.
+def counted_movements(latest: DataFrame) -> DataFrame:
+    """Latest versions that are complete and of a known type.
 
-    A transaction whose latest version is incomplete or of another type counts
-    nowhere; its earlier versions don't come back.
+    A transaction whose latest version is neither counts nowhere; its earlier
+    versions don't come back.
     """
-    counted = latest.where(
+    return latest.where(
         F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
         & F.col("transaction_type").isin(*MOVEMENT_TYPES)
     )
+
+
+def movement_totals(latest: DataFrame, keys: list[str] = ("warehouse_id", "product_id")) -> DataFrame:
+    """Number of movements, received, picked and adjusted quantity and the net, by default per warehouse and product."""
     t, q = F.col("transaction_type"), F.col("quantity")
 
     def total(kind: str):
         return F.coalesce(F.sum(F.when(t == kind, q)), F.lit(0)).cast("decimal(38,2)")
 
-    sums = counted.groupBy("warehouse_id", "product_id").agg(
-        total("receipt").alias("received"), total("pick").alias("picked"), total("adjustment").alias("adjusted")
+    sums = counted_movements(latest).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("movements"), total("receipt").alias("received"), total("pick").alias("picked"), total("adjustment").alias("adjusted")
     )
     return sums.withColumn(
         "net", (F.col("received") - F.col("picked") + F.col("adjusted")).cast("decimal(38,2)")
@@ -62,7 +66,7 @@ def movement_totals(latest: DataFrame) -> DataFrame:
 
 def net_movements(typed: DataFrame) -> DataFrame:
     """Received, picked and adjusted quantity per warehouse and product, by each transaction's latest version."""
-    return movement_totals(latest_versions(typed))
+    return movement_totals(latest_versions(typed)).drop("movements")
 
 
 def match_deliveries(events: DataFrame, max_transit_days: int = MAX_TRANSIT_DAYS) -> DataFrame:

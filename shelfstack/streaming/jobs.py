@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstack.operators import lifecycle
 from shelfstack.session import is_directory
 from shelfstack.streaming import cdc, domain
 from shelfstack.streaming.sinks import declare_table, latest_by_batch, read_batches, read_latest, read_table, upsert_batch, write_batch
@@ -211,6 +212,13 @@ def read_movements(spark: SparkSession, out: str) -> DataFrame:
     return domain.movement_totals(read_latest(spark, out, ["transaction_id"]))
 
 
+def keep_movements(spark: SparkSession, out: str, stream: str, as_of: str, days: int) -> DataFrame:
+    """Store the counted movements by event date at ``stream``, without those past their retention, and read them back."""
+    dated = domain.counted_movements(read_latest(spark, out, ["transaction_id"])).where("transaction_timestamp is not null")
+    lifecycle.apply_retention(dated, "transaction_timestamp", stream, as_of, days)
+    return spark.read.schema(dated.withColumn("event_date", F.current_date()).schema).parquet(stream)
+
+
 def deliveries_consumer(events: DataFrame, out: str, checkpoint: str):
     """Store each batch's delivery events, then re-match only the deliveries it touched.
 

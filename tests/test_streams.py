@@ -25,6 +25,7 @@ SQL_CASES = [
     (streams.match_deliveries, sql.MATCH_DELIVERIES_SQL),
     (streams.supplier_transit_stats, sql.SUPPLIER_TRANSIT_STATS_SQL),
     (streams.net_movements, sql.NET_MOVEMENTS_SQL),
+    (streams.movement_dashboard, sql.MOVEMENT_DASHBOARD_SQL),
 ]
 
 
