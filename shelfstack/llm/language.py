@@ -143,9 +143,12 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
             share = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
             yield [pa.array([known[k] if known else None for k in best.tolist()], pa.string()), pa.array(share)]
 
-    lettered = docs.withColumn("has_letter", has_letter(F.col(text)))
+    flag = "has_letter"
+    while flag in docs.columns:
+        flag += "_"
+    lettered = docs.withColumn(flag, has_letter(F.col(text)))
     scored = add_columns(lettered, text, "lang_pred string, score double", run, keep_text)
-    usable = F.col("has_letter") & F.col("lang_pred").isNotNull()
+    usable = F.col(flag) & F.col("lang_pred").isNotNull()
     return scored.withColumns({
         "score": F.when(usable, F.col("score")).otherwise(0.0), "lang_pred": F.when(usable, F.col("lang_pred")).otherwise(UNKNOWN),
-    }).drop("has_letter")
+    }).drop(flag)

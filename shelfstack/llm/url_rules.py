@@ -89,9 +89,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         F.max(F.struct(F.length(rule).alias("size"), F.length("rule_host").alias("host_size"), rule.alias("rule"),
                        F.col("rule_verdict").alias("verdict"))).alias("best")
     )
-    own = [c for c in pages.columns]
-    return pages.join(best, (F.col("host") == F.col("hit_host")) & (F.col("path") == F.col("hit_path")), "left").select(
-        *own, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    # Columns are named by their table: the input may have columns called like those of ``best``.
+    found = best["best"]
+    return pages.join(best, (pages["host"] == best["hit_host"]) & (pages["path"] == best["hit_path"]), "left").select(
+        *[pages[c] for c in pages.columns], found["rule"].alias("rule"), F.coalesce(found["verdict"], F.lit(default)).alias("verdict")
     )
 
 

@@ -282,3 +282,15 @@ def test_very_long_white_space_is_encoded():
     for text in ("a" + " " * 20_000 + "b", "\n" * 15_000 + " 's", " " * 11_000 + "9", " \t\n" * 4_000):
         assert bpe.encoder(path).encode([text.encode()])[0].tolist() == theirs.encode(text, add_special_tokens=False).ids
     assert len(bpe.encoder(path).encode([(" " * 1_000_000 + "a").encode()])[0]) > 0
+
+
+def test_columns_of_the_caller_stay(spark):
+    """Input columns may be called like columns that the operators use inside."""
+    names = ["best", "hit_host", "hit_path", "has_letter", "digest", "key"]
+    rows = spark.createDataFrame([("http://a.net/x", "eins zwei drei", *names)], ["url", "text", *names])
+    judged = url_rules.judge_urls(rows, spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string"))
+    model = language.learn(spark.createDataFrame([("eins zwei", "de"), ("one two", "en")], "text string, lang string"))
+    spoken = language.predict(rows, model)
+    assert judged.first()["verdict"] == "block" and spoken.first()["lang_pred"] == "de"
+    for result in (judged, spoken):
+        assert [result.first()[name] for name in names] == names
