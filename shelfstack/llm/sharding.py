@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 8192
+#: Shards that differ from an equal share by no more than this part of it are even.
+EVEN = 0.005
 
 
 def slot_of(*columns: str) -> Column:
@@ -33,23 +35,37 @@ def first_map(shards: int) -> dict[int, int]:
 def rebalance(slots: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
     """An edited map whose shards hold nearly equal bytes.
 
-    From the largest slot down, each stays where it is if its shard then has an
-    equal share at most, or nothing else; if not, it goes to the emptiest shard.
-    Shards may be added this way: new ones start empty.
+    A map that is even already stays as it is.  Otherwise each slot stays where it
+    is if its shard then has an equal share at most, or nothing else; the others go
+    to the emptiest shards, the largest first.  Shards may be added this way: new
+    ones start empty.
     """
-    edited, load = dict(slots), [0] * shards
     # Slots above an equal share of the rest fill shards of their own.
     rest, free = sum(sizes.values()), shards
-    for size in sorted(sizes.values(), reverse=True):
-        if free == 1 or size * free <= rest:
+    alone: set[int] = set()
+    for slot in sorted(sizes, key=lambda x: (-sizes[x], x)):
+        if free == 1 or sizes[slot] * free <= rest:
             break
-        rest, free = rest - size, free - 1
+        rest, free = rest - sizes[slot], free - 1
+        alone.add(slot)
     share = -(-rest // free)
-    for slot, shard in sorted(slots.items(), key=lambda x: (-sizes.get(x[0], 0), x[0])):
-        size = sizes.get(slot, 0)
+    edited, load, moved = dict(slots), [0] * shards, []
+    if max(slots.values(), default=0) < shards:
+        for slot, shard in slots.items():
+            load[shard] += sizes.get(slot, 0)
+        full = {slots[slot]: sizes[slot] for slot in alone if slot in slots}
+        if len(full) == len(alone) and all(abs(x - full.get(k, share)) <= EVEN * share for k, x in enumerate(load)):
+            return edited
+        load = [0] * shards
+    for slot in sorted(slots, key=lambda x: (x not in alone, x)):
+        size, shard = sizes.get(slot, 0), slots[slot]
         if shard >= shards or (load[shard] and load[shard] + size > share):
-            shard = edited[slot] = min(range(shards), key=load.__getitem__)
-        load[shard] += size
+            moved.append(slot)
+        else:
+            load[shard] += size
+    for slot in sorted(moved, key=lambda x: (-sizes.get(x, 0), x)):
+        edited[slot] = min(range(shards), key=load.__getitem__)
+        load[edited[slot]] += sizes.get(slot, 0)
     return edited
 
 
