@@ -69,11 +69,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     done = [*kept, *(m for m in MEASURES if m != "n_repeat_words")]
     # The low bits of each window's hash give way to its position, as many as the text's length needs.
     # Sorted, equal windows then stand side by side and still tell where they were.
-    windows = hashed.withColumn("bits", F.expr("length(bin(n_words))")).select(*done, "bits", _windows().alias("windows"))
-    found = windows.select(*done, F.expr(
-        "sort_array(transform(filter(windows, (x, i) ->"
+    windows = hashed.withColumn("bits", F.expr("length(bin(n_words))")).select(*done, "hashes", "bits", _windows().alias("windows"))
+    likely = windows.select(*done, "hashes", F.expr(
+        "transform(filter(windows, (x, i) ->"
         " shiftright(x ^ get(windows, i + 1), bits) <=> 0L or shiftright(x ^ get(windows, i - 1), bits) <=> 0L),"
-        " x -> x & (shiftleft(1L, bits) - 1)))"
+        " x -> x & (shiftleft(1L, bits) - 1))"
+    ).alias("likely"))
+    # In long texts few bits are left for the hash, so windows that seem repeated are compared again by their full hashes.
+    full = likely.select(*done, F.expr(
+        f"sort_array(transform(likely, i -> struct({_window_hash('i')} as hash, i as place)))"
+    ).alias("full"))
+    found = full.select(*done, F.expr(
+        "sort_array(transform(filter(full, (x, i) -> x.hash <=> get(full, i + 1).hash or x.hash <=> get(full, i - 1).hash), x -> x.place))"
     ).alias("found"))
     covered = F.expr(
         f"aggregate(transform(found, (x, i) -> least({WINDOW}L, coalesce(get(found, i + 1) - x, {WINDOW}L))), 0L, (a, x) -> a + x)"
@@ -85,12 +92,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return measured.select(*[F.col(k).alias(c) for c, k in zip(own, kept)], "measured.*")
 
 
+def _window_hash(start: str) -> str:
+    """The hash of the WINDOW words from a position on, as SQL."""
+    return f"xxhash64({', '.join(f'get(hashes, int({start}) + {k})' for k in range(WINDOW))})"
+
+
 def _windows() -> Column:
     """One sorted value for each run of WINDOW words: its hash above, its position below."""
-    parts = ", ".join(f"get(hashes, int(i) + {k})" for k in range(WINDOW))
     return F.expr(
         f"if(n_words < {WINDOW}, cast(array() as array<bigint>), sort_array(transform(sequence(0L, n_words - {WINDOW}),"
-        f" i -> shiftleft(shiftright(xxhash64({parts}), bits), bits) | i)))"
+        f" i -> shiftleft(shiftright({_window_hash('i')}, bits), bits) | i)))"
     )
 
 
