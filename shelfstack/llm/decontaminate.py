@@ -3,8 +3,7 @@
 Benchmark items are cut into windows of WINDOW words.  The search looks at a
 block of two words at a time and reads from a table how far the next possible
 match can be, so nearly all positions of a clean text are skipped.  Where the
-table allows a match, the windows that end in the block are compared word by
-word.
+table allows a match, the windows that end in the block are compared in full.
 """
 
 from __future__ import annotations
@@ -42,7 +41,9 @@ class WindowSearch:
         self.block = min(2, size)
         self.far = size - self.block + 1
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ends: dict[tuple[bytes, ...], list[tuple[list[bytes], int, int]]] = defaultdict(list)
+        self.ends: dict[tuple[bytes, ...], dict[bytes, int]] = defaultdict(dict)
+        #: Items that have each window; equal windows are one.
+        self.items: list[set[int]] = []
 
     def add(self, item: int, words: list[bytes]) -> None:
         """Add every window of an item."""
@@ -50,10 +51,13 @@ class WindowSearch:
             for end in range(self.block, self.size + 1):
                 block = tuple(words[start + end - self.block : start + end])
                 self.shift[block] = min(self.shift.get(block, self.far), self.size - end)
-            self.ends[block].append((words, start, item))
+            number = self.ends[block].setdefault(b" ".join(words[start : start + self.size]), len(self.items))
+            if number == len(self.items):
+                self.items.append(set())
+            self.items[number].add(item)
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """Each occurrence in a text: position of its first word, and the item."""
+        """Each occurrence in a text: position of its first word, and the window's number in ``items``."""
         size, back, far, shift = self.size, self.block - 1, self.far, self.shift.get
         at, last = size - 1, len(words)
         while at < last:
@@ -63,10 +67,9 @@ class WindowSearch:
                 at += move
                 continue
             start = at - size + 1
-            own = words[start : at + 1]
-            for pattern, first, item in self.ends[block]:
-                if pattern[first : first + size] == own:
-                    yield start, item
+            number = self.ends[block].get(b" ".join(words[start : at + 1])) if block in self.ends else None
+            if number is not None:
+                yield start, number
             at += 1
 
 
@@ -113,7 +116,7 @@ def find_items(
     """
     usable = items.where(F.col(item_id).isNotNull()).select(
         F.col(item_id).cast("long").alias("item"), F.col(item_text).cast("binary").alias("words")
-    )
+    ).distinct()
     total = usable.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     passes = -(-total // PASS_BYTES) or 1
     part = F.pmod(F.xxhash64("item", "words"), F.lit(passes))
@@ -140,9 +143,11 @@ def _one_pass(docs: DataFrame, items: list[tuple[int, bytes]], text: str, first:
                 words = folded_words(value)
                 spans, seen = [], set()
                 for table in tables:
-                    for start, item in table.find(words):
+                    windows = set()
+                    for start, window in table.find(words):
                         spans.append((start, start + table.size))
-                        seen.add(ids[item])
+                        windows.add(window)
+                    seen.update(ids[item] for window in windows for item in table.items[window])
                 counts.append(len(words))
                 hits.append([{"first": a, "after": b} for a, b in _merged(spans)])
                 found.append(sorted(seen))
