@@ -24,6 +24,8 @@ from shelfstack.session import new_work_dir
 
 #: Text of a chunk.  With 1 GB, 100 TB are 100,000 chunks; an executor needs about 20 times as much memory for a task.
 CHUNK_BYTES = 8 << 20
+#: Into how many parts a chunk is divided to weigh documents.
+PARTS = 64
 #: Hashes that a task gathers before it sends them.
 HELD = 1_500_000
 
@@ -33,11 +35,19 @@ Hashes = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 def with_chunks(docs: DataFrame, doc_id: str, text: str, chunk_bytes: int | None = None) -> tuple[DataFrame, int]:
     """Add ``chunk``, which grows with the id, and return the number of chunks, of CHUNK_BYTES each if not told otherwise.
 
-    Documents without an id are spread by their text.
+    Chunks are even in bytes, not in rows: a document counts once for each PARTS-th of a chunk that its text fills, and one
+    with less than that in proportion, chosen by the hash of its id.  Only one long document can make a chunk far
+    larger.  Documents without an id are spread by their text.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    count = max(1, -(-size // (chunk_bytes or CHUNK_BYTES)))
-    edges = docs.agg(F.percentile_approx(doc_id, [k / count for k in range(1, count)], 10_000)).first()[0] if count > 1 else []
+    target = chunk_bytes or CHUNK_BYTES
+    count = max(1, -(-size // target))
+    edges = None
+    if count > 1:
+        unit = max(1, target // PARTS)
+        times = F.floor((F.octet_length(text) + F.pmod(F.xxhash64(doc_id), F.lit(unit))) / unit).cast("int")
+        weighed = docs.where(times > 0).select(F.explode(F.array_repeat(doc_id, times)).alias("id"))
+        edges = weighed.agg(F.percentile_approx("id", [k / count for k in range(1, count)], max(10_000, 16 * count))).first()[0]
     spread = F.pmod(F.xxhash64(text), F.lit(count)).cast("int")
     return docs.withColumn("chunk", F.coalesce(_place(F.col(doc_id), sorted(set(edges or []))), spread)), count
 

@@ -294,3 +294,29 @@ def test_columns_of_the_caller_stay(spark):
     assert judged.first()["verdict"] == "block" and spoken.first()["lang_pred"] == "de"
     for result in (judged, spoken):
         assert [result.first()[name] for name in names] == names
+
+
+def test_long_texts_without_repeats_have_none(spark):
+    """A text of millions of distinct words, generated by Spark; at its end five words come again."""
+    text = spark.range(1).select(F.expr("array_join(transform(sequence(1, 6000000), i -> string(i)), ' ')").alias("text"))
+    rows = text.union(text.select(F.concat("text", F.lit(" 7 8 9 10 11"))))
+    assert sorted(r[0] for r in quality.measure(rows).select("n_repeat_words").collect()) == [0, 10]
+
+
+def test_repetitive_benchmark_items_are_one_window():
+    search = decontaminate.searches([(k, b"again " * 20_000) for k in range(3)])[0]
+    assert search.items == [{0, 1, 2}]
+    assert len(list(search.find([b"again"] * 50_000))) == 50_000 - decontaminate.WINDOW + 1
+
+
+def test_chunks_are_even_in_bytes(spark):
+    """Long neighbours, many short texts and rows without an id or text."""
+    size = F.when(F.col("id") % 10_000 < 50, 5_000).when(F.col("id") % 7 == 0, 0).otherwise(40)
+    docs = spark.range(60_000).select(
+        F.when(F.col("id") % 1000 != 1, F.col("id")).alias("id"), F.when(F.col("id") % 1000 != 2, F.repeat(F.lit("x"), size.cast("int"))).alias("text")
+    )
+    chunked, count = exchange.with_chunks(docs, "id", "text", 20_000)
+    sizes = [r[0] for r in chunked.where("id is not null").groupBy("chunk").agg(F.sum(F.octet_length("text"))).collect()]
+    assert count > 100 and max(sizes) < 2 * 20_000
+    edges = chunked.where("id is not null").groupBy("chunk").agg(F.min("id"), F.max("id")).orderBy("chunk").collect()
+    assert all(a[2] < b[1] for a, b in zip(edges, edges[1:]))
