@@ -72,3 +72,37 @@ def inventory_turnover(holdings: DataFrame, transactions: DataFrame, products: D
         *keys, units.alias("units_picked"), "avg_on_hand",
         F.when(F.col("avg_on_hand") > 0, units.cast("double") / F.col("avg_on_hand")).alias("turnover"),
     )
+
+
+def capacity_use(positions: DataFrame, warehouses: DataFrame, last_month: str) -> DataFrame:
+    """Each warehouse's fullest day of every month, against the room that it has.
+
+    Stock carries through days and months without activity; negative stock takes
+    no room.  Every change of a product's stock is added up by warehouse and day
+    first, so what is put in order afterwards is one row per warehouse and day.
+    """
+    end = F.add_months(F.lit(last_month).cast("date"), 1)
+    of_product = Window.partitionBy("warehouse_id", "product_id").orderBy("snapshot_date")
+    level = F.greatest("quantity_on_hand", F.lit(0))
+    changes = positions.where(F.col("snapshot_date") < end).select(
+        "warehouse_id", F.col("snapshot_date").alias("since"), (level - F.coalesce(F.lag(level).over(of_product), F.lit(0))).alias("change")
+    ).groupBy("warehouse_id", "since").agg(F.sum("change").alias("change"))
+    # A month with activity also starts with a level of its own: a warehouse is empty before its first position.
+    starts = changes.select("warehouse_id", F.trunc("since", "month").alias("since"), F.lit(0).alias("change"))
+    by_day = changes.unionByName(starts).groupBy("warehouse_id", "since").agg(F.sum("change").alias("change"))
+    of_warehouse = Window.partitionBy("warehouse_id").orderBy("since")
+    levels = by_day.select(
+        "warehouse_id", "since", F.sum("change").over(of_warehouse).cast("decimal(38,2)").alias("stock"),
+        F.coalesce(F.lead("since").over(of_warehouse), end).alias("until"),
+    )
+    months = F.sequence(F.trunc("since", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("interval 1 month"))
+    peaks = levels.withColumn("month", F.explode(months)).groupBy("month", "warehouse_id").agg(
+        F.min(F.struct((-F.col("stock")).alias("below"), F.greatest("since", "month").alias("day"))).alias("peak"),
+        F.max_by("stock", "since").alias("closing_stock"),
+    )
+    rooms = warehouses.select("warehouse_id", F.col("capacity").cast("decimal(18,2)").alias("capacity"))
+    peak = (-F.col("peak.below")).cast("decimal(38,2)")
+    return peaks.join(broadcast_if_small(rooms), "warehouse_id").select(
+        "month", "warehouse_id", peak.alias("peak_stock"), F.col("peak.day").alias("peak_date"), "closing_stock", "capacity",
+        F.when(F.col("capacity") != 0, 100 * peak.cast("double") / F.col("capacity").cast("double")).alias("peak_use_pct"),
+    )

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstack.operators import gold, lifecycle
+from shelfstack.operators import gold, lifecycle, live_stock
 from shelfstack.operators.tables import materialize
 from shelfstack.plans import common
 from shelfstack.session import broadcast_if_small, new_work_dir, table_path
 from shelfstack.sources.catalog import CDC_FEED, DELIVERIES, FULFILLMENT, LANDING, read_table
 from shelfstack.operators.silver import landing_as_bronze, typed_rows
-from shelfstack.streaming import alerts, cdc, domain, jobs, recovery
-from shelfstack.streaming.sinks import read_table as read_table_of_batches
+from shelfstack.streaming import alerts, cdc, changelog, domain, jobs, recovery
+from shelfstack.streaming.sinks import read_latest, read_table as read_table_of_batches
 
 # Replay point of the historical state and clock of changelog compaction.
 STATE_UNTIL = "2024-12-15 00:00:00"
@@ -26,6 +26,8 @@ RETENTION_AS_OF = "2025-01-01"
 # The alert consumer's first start, and the failure that current stock is recovered from.
 ALERTS_SINCE = "2024-12-20 00:00:00"
 FAILED_AT = "2024-12-20 15:30:00"
+# The day that open deliveries and coming stockouts are judged on.
+JUDGED_AT = "2025-01-01 00:00:00"
 # Retention of each stream in days.
 RETENTION_DAYS = {"cdc": 30, "movements": 30, "deliveries": 90, "fulfillment": 30}
 
@@ -129,10 +131,12 @@ def cdc_state_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """The event log compacted to the latest record per key, written as its new form."""
+    """A change log compacted in place to the latest record per key, read back as its readers see it."""
     common.start(spark)
-    compacted = cdc.compact_changelog(_event_log(spark, root), COMPACT_AS_OF)
-    return materialize(compacted, new_work_dir(spark, "cdc_log_compacted"))
+    log = new_work_dir(spark, "change_log")
+    jobs.run(changelog.log_consumer(_feed(spark, root), log, f"{log}-checkpoint"))
+    changelog.compact(spark, log, COMPACT_AS_OF, upto=changelog.last_batch(spark, log))
+    return cdc.compact_changelog(changelog.read_log(spark, log), COMPACT_AS_OF)
 
 
 def collapse_cdc_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -311,3 +315,28 @@ def cdc_fan_out(spark: SparkSession, root: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def overdue_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments still on their way, and which of them are later than their supplier usually is."""
+    common.start(spark)
+    work = new_work_dir(spark, "delivery_progress")
+    stream = jobs.read_table_stream(spark, table_path(root, DELIVERIES))
+    jobs.run(jobs.delivery_progress_consumer(stream, f"{work}/deliveries", f"{work}/_checkpoint", JUDGED_AT))
+    progress = read_latest(spark, f"{work}/deliveries", ["delivery_id"])
+    return domain.overdue_deliveries(progress, _deliveries(spark, root), common.suppliers(spark, root), JUDGED_AT)
+
+
+def reconcile_live_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Where live stock disagrees with the stock that transactions lead to, and what the difference is worth."""
+    common.start(spark)
+    live = live_stock.stock_by_product(_state(spark, root), common.products(spark, root))
+    return live_stock.reconcile(live, gold.daily_positions(common.merged(spark, root)))
+
+
+def stockout_before_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Selling products, and whether each runs out before a delivery from its supplier would usually arrive."""
+    common.start(spark)
+    live = live_stock.stock_by_product(_state(spark, root), common.products(spark, root))
+    lead_times = domain.usual_transit_days(_deliveries(spark, root))
+    return live_stock.stockout_before_delivery(live, common.merged(spark, root), lead_times, JUDGED_AT)

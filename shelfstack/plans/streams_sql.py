@@ -1,6 +1,7 @@
 """Domain stream jobs' results in plain SQL over the stored tables."""
 
-from shelfstack.plans.warehouse_sql import TYPED_ROWS_CTE
+from shelfstack.plans.cdc_sql import DECODED_CTE, WINNER_ORDER
+from shelfstack.plans.warehouse_sql import POSITIONS_CTE, TYPED_ROWS_CTE
 
 FULFILLMENT_STATUS_CTE = """
 once AS (SELECT DISTINCT ON (event_id) * FROM order_fulfillment),
@@ -90,3 +91,44 @@ daily AS (
 SELECT movement_date, d.warehouse_id, w.region, movements, received, picked, adjusted,
        CAST(received - picked + adjusted AS DECIMAL(38,2)) AS net
 FROM daily d LEFT JOIN dim_warehouse w ON w.warehouse_id = d.warehouse_id"""
+
+OVERDUE_DELIVERIES_SQL = "WITH " + MATCH_CTE + """,
+usual AS (SELECT supplier_id, avg(transit_hours) / 24 AS usual_days FROM matches WHERE received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY 1),
+past AS (SELECT * FROM once WHERE ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+waiting AS (
+  SELECT *, (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(ts)) / 86400000000.0 AS waiting_days FROM past
+  WHERE lower(trim(kind)) = 'shipment' AND delivery_id NOT IN (SELECT delivery_id FROM past WHERE lower(trim(kind)) = 'receipt')
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY ts, event_id) = 1)
+SELECT delivery_id, w.supplier_id, s.supplier_name, warehouse_id, ts AS shipped_at, quantity AS shipped_qty, waiting_days, usual_days,
+       waiting_days > usual_days AS is_overdue
+FROM waiting w LEFT JOIN usual u ON u.supplier_id = w.supplier_id LEFT JOIN dim_supplier s ON s.supplier_id = w.supplier_id"""
+
+LIVE_STOCK_CTE = DECODED_CTE + """,
+live AS (
+  SELECT s.wh AS warehouse_id, p.product_id, p.supplier_id, s.qty AS live_qty FROM (
+    SELECT * FROM decoded QUALIFY row_number() OVER (PARTITION BY wh, sku ORDER BY """ + WINNER_ORDER + """) = 1) s
+  JOIN dim_product p ON lower(p.sku) = s.sku WHERE s.op <> 'DELETE')"""
+
+RECONCILE_LIVE_STOCK_SQL = "WITH " + LIVE_STOCK_CTE + "," + POSITIONS_CTE + """,
+book AS (
+  SELECT warehouse_id, product_id, arg_max(quantity_on_hand, snapshot_date) AS book_qty,
+         arg_max(unit_cost, snapshot_date) FILTER (WHERE unit_cost IS NOT NULL) AS unit_cost
+  FROM positions GROUP BY 1, 2),
+both_sides AS (
+  SELECT warehouse_id, product_id, live_qty, book_qty, coalesce(live_qty, 0) - coalesce(book_qty, 0) AS difference, unit_cost
+  FROM live FULL JOIN book USING (warehouse_id, product_id))
+SELECT warehouse_id, product_id, live_qty, CAST(book_qty AS DECIMAL(18,2)) AS book_qty, CAST(difference AS DECIMAL(38,2)) AS difference, unit_cost,
+       CAST(CAST(difference AS DECIMAL(18,2)) * CAST(unit_cost AS DECIMAL(18,4)) AS DECIMAL(38,6)) AS difference_value
+FROM both_sides WHERE difference <> 0"""
+
+STOCKOUT_BEFORE_DELIVERY_SQL = "WITH " + LIVE_STOCK_CTE + "," + POSITIONS_CTE + "," + MATCH_CTE + """,
+sales AS (
+  SELECT warehouse_id, product_id, CAST(sum(quantity) AS DOUBLE) / 7 AS daily_sales FROM merged
+  WHERE transaction_type = 'pick' AND CAST(transaction_timestamp AS DATE) BETWEEN DATE '2024-12-25' AND DATE '2024-12-31'
+  GROUP BY 1, 2),
+usual AS (SELECT supplier_id, avg(transit_hours) / 24 AS lead_days FROM matches GROUP BY 1)
+SELECT l.warehouse_id, l.product_id, l.supplier_id, live_qty AS on_hand, daily_sales, live_qty / daily_sales AS days_left, lead_days,
+       live_qty / daily_sales < lead_days AS runs_out_first
+FROM live l JOIN sales s ON s.warehouse_id = l.warehouse_id AND s.product_id = l.product_id
+LEFT JOIN usual u ON u.supplier_id = l.supplier_id
+WHERE daily_sales > 0"""

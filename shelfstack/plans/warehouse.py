@@ -226,3 +226,10 @@ def restate_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "restatement")
     restatement.restate(common.silver(spark, root), common.products(spark, root), work)
     return restatement.read_changes(spark, work)
+
+
+def warehouse_capacity_use(spark: SparkSession, root: str) -> DataFrame:
+    """How full each warehouse was on its fullest day of every month."""
+    common.start(spark)
+    last = trends.months_before(TREND_AS_OF, TREND_MONTHS)[1]
+    return holdings.capacity_use(gold.daily_positions(common.merged(spark, root)), common.warehouses(spark, root), last)

@@ -321,3 +321,21 @@ sums AS (
   FROM signed GROUP BY 1, 2, 3, 4
 )
 SELECT * FROM sums WHERE transactions_change <> 0 OR quantity_change <> 0 OR value_change <> 0 OR corrected_value <> 0"""
+
+WAREHOUSE_CAPACITY_USE_SQL = "WITH " + POSITIONS_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+spans AS (
+  SELECT warehouse_id, greatest(quantity_on_hand, 0) AS stock, snapshot_date AS since,
+         lead(snapshot_date, 1, DATE '2025-01-01') OVER (PARTITION BY warehouse_id, product_id ORDER BY snapshot_date) AS until
+  FROM positions WHERE snapshot_date < DATE '2025-01-01'),
+first_months AS (SELECT warehouse_id, date_trunc('month', min(since)) AS first_month FROM spans GROUP BY 1),
+levels AS (
+  SELECT f.warehouse_id, d.day, coalesce(sum(s.stock), 0) AS stock
+  FROM first_months f JOIN days d ON d.day >= f.first_month
+  LEFT JOIN spans s ON s.warehouse_id = f.warehouse_id AND d.day >= s.since AND d.day < s.until
+  GROUP BY 1, 2)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, l.warehouse_id, CAST(max(stock) AS DECIMAL(38,2)) AS peak_stock,
+       arg_min(day, (-stock, day)) AS peak_date, CAST(arg_max(stock, day) AS DECIMAL(38,2)) AS closing_stock,
+       CAST(w.capacity AS DECIMAL(18,2)) AS capacity, 100.0 * CAST(max(stock) AS DOUBLE) / nullif(CAST(w.capacity AS DOUBLE), 0) AS peak_use_pct
+FROM levels l JOIN dim_warehouse w ON w.warehouse_id = l.warehouse_id
+GROUP BY 1, 2, w.capacity"""

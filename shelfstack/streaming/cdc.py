@@ -141,12 +141,16 @@ def state_as_of(log: DataFrame, until: str) -> DataFrame:
     return current_state(log.where(F.col("ts") <= F.lit(until).cast("timestamp")))
 
 
-def compact_changelog(log: DataFrame, as_of: str, tombstone_days: int = 1) -> DataFrame:
+def surviving_records(log: DataFrame, as_of: str, tombstone_days: int = 1) -> DataFrame:
     """Latest record per key; tombstones older than ``tombstone_days`` are dropped."""
     cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(tombstone_days))
-    latest = latest_per_key(log)
+    return latest_per_key(log).where((F.col("op") != "DELETE") | (F.col("ts") >= cutoff))
+
+
+def compact_changelog(log: DataFrame, as_of: str, tombstone_days: int = 1) -> DataFrame:
+    """The surviving records, with deletions as rows without a quantity."""
     deleted = F.col("op") == "DELETE"
-    return latest.where(~deleted | (F.col("ts") >= cutoff)).select(
+    return surviving_records(log, as_of, tombstone_days).select(
         "wh", "sku", F.when(~deleted, F.col("qty")).alias("qty"), "ts", "seq", "record_id",
         deleted.alias("is_deleted"),
     )

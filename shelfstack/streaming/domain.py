@@ -123,6 +123,42 @@ def supplier_transit_stats(matches: DataFrame, suppliers: DataFrame) -> DataFram
     )
 
 
+def delivery_progress(events: DataFrame, as_of: str) -> DataFrame:
+    """Per delivery its earliest shipment, and whether anything was received, from events before ``as_of``.
+
+    Repeated events change neither, so this also runs as a streaming
+    aggregation with one small row of state per delivery.
+    """
+    kind = F.lower(F.trim("kind"))
+    shipment = F.struct("ts", "event_id", "supplier_id", "warehouse_id", "quantity")
+    return events.where(F.col("ts") < F.lit(as_of).cast("timestamp")).groupBy("delivery_id").agg(
+        F.min(F.when(kind == "shipment", shipment)).alias("shipment"), F.max(kind == "receipt").alias("is_received")
+    )
+
+
+def usual_transit_days(matches: DataFrame) -> DataFrame:
+    """Mean days from shipment to receipt per supplier, over all warehouses."""
+    return matches.groupBy("supplier_id").agg((F.avg("transit_hours") / 24).alias("usual_days"))
+
+
+def overdue_deliveries(progress: DataFrame, matches: DataFrame, suppliers: DataFrame, as_of: str) -> DataFrame:
+    """Shipments without a receipt, how long they have been on their way, and whether that is longer than usual.
+
+    ``is_overdue`` is NULL for suppliers that have delivered nothing yet.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    waiting = progress.where(F.col("shipment").isNotNull() & ~F.col("is_received")).select(
+        "delivery_id", "shipment.supplier_id", "shipment.warehouse_id", F.col("shipment.ts").alias("shipped_at"),
+        F.col("shipment.quantity").alias("shipped_qty"), (hours_between(now, "shipment.ts") / 24).alias("waiting_days"),
+    )
+    usual = usual_transit_days(matches.where(F.col("received_at") < now))
+    names = suppliers.select("supplier_id", "supplier_name")
+    return waiting.join(broadcast_if_small(usual), "supplier_id", "left").join(broadcast_if_small(names), "supplier_id", "left").select(
+        "delivery_id", "supplier_id", "supplier_name", "warehouse_id", "shipped_at", "shipped_qty", "waiting_days", "usual_days",
+        (F.col("waiting_days") > F.col("usual_days")).alias("is_overdue"),
+    )
+
+
 def order_stage_times(events: DataFrame) -> DataFrame:
     """Per order: warehouse, furthest stage rank and first time at each stage.
 

@@ -243,5 +243,10 @@ def deliveries_consumer(events: DataFrame, out: str, checkpoint: str):
     )
 
 
+def delivery_progress_consumer(events: DataFrame, out: str, checkpoint: str, as_of: str):
+    """Each delivery's first shipment and whether it was received, as a streaming aggregation."""
+    return _upsert_aggregate(domain.delivery_progress(events, as_of), out, checkpoint, ["delivery_id"])
+
+
 def read_matches(spark: SparkSession, out: str) -> DataFrame:
     return latest_by_batch(read_batches(spark, f"{out}/matches"), ["delivery_id"])

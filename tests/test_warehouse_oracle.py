@@ -26,6 +26,7 @@ CASES = [
     ("inventory_turnover", sql.INVENTORY_TURNOVER_SQL, False),
     ("restate_monthly_summary", sql.RESTATE_MONTHLY_SUMMARY_SQL, False),
     ("inventory_value_trend", sql.INVENTORY_VALUE_TREND_SQL, False),
+    ("warehouse_capacity_use", sql.WAREHOUSE_CAPACITY_USE_SQL, False),
 ]
 
 
