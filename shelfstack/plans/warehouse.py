@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstack.operators import gold, holdings, master, restatement, trends
+from shelfstack.operators import gold, holdings, master, restatement, trends, versions
 from shelfstack.operators.star import build_dim_date, store_fact
 from shelfstack.operators.tables import few_files, materialize
 from shelfstack.plans import common
@@ -233,3 +233,14 @@ def warehouse_capacity_use(spark: SparkSession, root: str) -> DataFrame:
     common.start(spark)
     last = trends.months_before(TREND_AS_OF, TREND_MONTHS)[1]
     return holdings.capacity_use(gold.daily_positions(common.merged(spark, root)), common.warehouses(spark, root), last)
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past version of each warehouse, product and supplier; deliveries are added to the stored history year by year."""
+    common.start(spark)
+    work = new_work_dir(spark, "dimension_history")
+    records = materialize(master.parse_records(read_table(spark, root, MASTER_FEED)), f"{work}/records")
+    first, last = records.agg(F.min(F.year("arrived_at")), F.max(F.year("arrived_at"))).first()
+    for year in range(first or 2000, (last or 2000) + 1):
+        versions.add_deliveries(records, f"{work}/history", f"{year + 1}-01-01 00:00:00")
+    return versions.read_history(spark, f"{work}/history")
