@@ -49,14 +49,16 @@ def rebalance(slots: dict[int, int], sizes: dict[int, int], shards: int) -> dict
         rest, free = rest - sizes[slot], free - 1
         alone.add(slot)
     share = -(-rest // free)
-    edited, load, moved = dict(slots), [0] * shards, []
-    if max(slots.values(), default=0) < shards:
-        for slot, shard in slots.items():
+
+    def is_even(map_of_slots: dict[int, int]) -> bool:
+        load, full = [0] * shards, {map_of_slots[slot]: sizes[slot] for slot in alone if slot in map_of_slots}
+        for slot, shard in map_of_slots.items():
             load[shard] += sizes.get(slot, 0)
-        full = {slots[slot]: sizes[slot] for slot in alone if slot in slots}
-        if len(full) == len(alone) and all(abs(x - full.get(k, share)) <= EVEN * share for k, x in enumerate(load)):
-            return edited
-        load = [0] * shards
+        return len(full) == len(alone) and all(abs(x - full.get(k, share)) <= EVEN * share for k, x in enumerate(load))
+
+    if max(slots.values(), default=0) < shards and is_even(slots):
+        return dict(slots)
+    edited, load, moved = dict(slots), [0] * shards, []
     for slot in sorted(slots, key=lambda x: (x not in alone, x)):
         size, shard = sizes.get(slot, 0), slots[slot]
         if shard >= shards or (load[shard] and load[shard] + size > share):
@@ -66,6 +68,15 @@ def rebalance(slots: dict[int, int], sizes: dict[int, int], shards: int) -> dict
     for slot in sorted(moved, key=lambda x: (-sizes.get(x, 0), x)):
         edited[slot] = min(range(shards), key=load.__getitem__)
         load[edited[slot]] += sizes.get(slot, 0)
+    if is_even(edited):
+        return edited
+    # Few, uneven slots: more of them move, as all are placed from the largest down.
+    edited, load = dict(slots), [0] * shards
+    for slot, shard in sorted(slots.items(), key=lambda x: (-sizes.get(x[0], 0), x[0])):
+        size = sizes.get(slot, 0)
+        if shard >= shards or (load[shard] and load[shard] + size > share):
+            shard = edited[slot] = min(range(shards), key=load.__getitem__)
+        load[shard] += size
     return edited
 
 
