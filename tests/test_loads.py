@@ -127,3 +127,10 @@ def test_a_second_run_of_a_day_keeps_both_runs_rows(spark, sf_small):
     for half in (0, 1, 1):
         incremental.merge_silver_days(spark, table, rows.where(F.col("transaction_id") % 2 == half), work, f"{work}/log")
     assert rows.count() > 1 and spark.table(table).count() == rows.count()
+
+
+def test_a_profile_copies_no_rows(spark):
+    df = spark.createDataFrame([(1, "b"), (1, None), (None, "a")], "n int, s string")
+    profile = quality.profile_table(df)
+    assert [tuple(r) for r in profile.collect()] == [("n", 3, 1, 1, "1", "1"), ("s", 3, 1, 2, "a", "b")]
+    assert "Expand" not in profile._jdf.queryExecution().toString()
