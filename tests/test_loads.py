@@ -134,3 +134,11 @@ def test_a_profile_copies_no_rows(spark):
     profile = quality.profile_table(df)
     assert [tuple(r) for r in profile.collect()] == [("n", 3, 1, 1, "1", "1"), ("s", 3, 1, 2, "a", "b")]
     assert "Expand" not in profile._jdf.queryExecution().toString()
+
+
+def test_equal_totals_of_groups_without_a_key_agree(spark):
+    schema = "k int, v int"
+    gold = spark.createDataFrame([(None, 1), (1, 2), (2, None), (3, 5)], schema)
+    detail = spark.createDataFrame([(None, 1), (1, 1), (1, 1), (2, None), (4, 5)], schema)
+    found = quality.compare_totals(gold, detail, ["k"], ["v"]).collect()
+    assert sorted(tuple(r) for r in found) == [(3, 5, None), (4, None, 5)]
