@@ -142,3 +142,18 @@ def test_equal_totals_of_groups_without_a_key_agree(spark):
     detail = spark.createDataFrame([(None, 1), (1, 1), (1, 1), (2, None), (4, 5)], schema)
     found = quality.compare_totals(gold, detail, ["k"], ["v"]).collect()
     assert sorted(tuple(r) for r in found) == [(3, 5, None), (4, None, 5)]
+
+
+def def test_feeds_are_read_in_steps_that_lose_and_repeat_nothing(spark, tmp_path, monkeypatch):
+    names = ["a/1.json", "a/b/2.json", "a-b/3.json", "c/4.json", "c/5.json"]
+    landed = _landed(spark, tmp_path / "in", names)
+    reads = []
+    read_feed = landing.read_feed
+    monkeypatch.setattr(landing, "read_feed", lambda spark, system, paths: reads.append(paths) or read_feed(spark, system, paths))
+    monkeypatch.setattr(landing, "FILES_PER_READ", 2)
+    landing.ingest(spark, "wms", str(tmp_path / "in"), str(tmp_path / "whole"), arrivals=landed)
+    assert len(reads) == 3
+    assert landing.ingest_new_files(spark, landed, str(tmp_path / "new"), str(tmp_path / "log"), "2024-05-01 11:00:00") == 5
+    for bronze in ("whole", "new"):
+        rows = landing.read_bronze(spark, str(tmp_path / bronze)).collect()
+        assert sorted(r["transaction_id"] for r in rows) == ["0", "1", "2", "3", "4"]
