@@ -144,7 +144,7 @@ def test_equal_totals_of_groups_without_a_key_agree(spark):
     assert sorted(tuple(r) for r in found) == [(3, 5, None), (4, None, 5)]
 
 
-def def test_feeds_are_read_in_steps_that_lose_and_repeat_nothing(spark, tmp_path, monkeypatch):
+def test_feeds_are_read_in_steps_that_lose_and_repeat_nothing(spark, tmp_path, monkeypatch):
     names = ["a/1.json", "a/b/2.json", "a-b/3.json", "c/4.json", "c/5.json"]
     landed = _landed(spark, tmp_path / "in", names)
     reads = []
@@ -157,3 +157,15 @@ def def test_feeds_are_read_in_steps_that_lose_and_repeat_nothing(spark, tmp_pat
     for bronze in ("whole", "new"):
         rows = landing.read_bronze(spark, str(tmp_path / bronze)).collect()
         assert sorted(r["transaction_id"] for r in rows) == ["0", "1", "2", "3", "4"]
+
+
+def test_a_repeated_load_replaces_its_batches_and_writes_rows_once(spark, tmp_path):
+    rows = spark.createDataFrame([(i, f"b{i % 40}", i) for i in range(400)], "k int, batch_id string, v int")
+    fact = tmp_path / "fact"
+    incremental.load_batches(rows, str(fact))
+    again = rows.where("batch_id in ('b3', 'b4')").withColumn("v", -F.col("v"))
+    incremental.load_batches(again, str(fact))
+    got = {(r.k, r.v) for r in spark.read.parquet(str(fact)).collect()}
+    assert got == {(i, -i if i % 40 in (3, 4) else i) for i in range(400)}
+    assert spark.read.parquet(str(fact)).count() == 400
+    assert [p.name for p in tmp_path.iterdir()] == ["fact"]
