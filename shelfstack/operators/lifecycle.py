@@ -122,6 +122,8 @@ def full_history(hot: DataFrame, cold: DataFrame) -> DataFrame:
 
 # Target size of a compacted file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Small partitions are sorted together by one task up to about this many bytes, which take many times as much memory.
+SORTED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def _partition_columns(spark, table: str) -> list[str]:
@@ -189,7 +191,8 @@ def compact_partitions(
             tasks = -(-sum(r["bytes"] for r in found) // target_file_bytes)
             rows = rows.repartitionByRange(tasks, *cols, *[F.when(F.col("target_files") > 1, F.col(k)) for k in sort_keys])
         else:
-            rows = rows.repartitionByRange(*cols)
+            tasks = sum(r["bytes"] for r in found) // SORTED_BYTES_PER_TASK
+            rows = rows.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), *cols)
         laid = rows.sortWithinPartitions(*cols, *sort_keys).drop("target_files", "bytes")
         laid.write.option("compression", "zstd").partitionBy(*cols).parquet(out_root)
         for spec in specs:

@@ -36,6 +36,17 @@ def test_files_of_a_big_partition_do_not_overlap(spark, tmp_path):
     assert all(x[1] < y[0] for x, y in zip(big, big[1:]))
 
 
+def test_small_partitions_are_sorted_by_more_tasks_for_larger_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lifecycle, "SORTED_BYTES_PER_TASK", 500)
+    spark.range(40_000).withColumn("day", F.col("id") % 100).repartition(3).write.partitionBy("day").parquet(str(tmp_path / "t"))
+    name = f"small_{uuid.uuid4().hex[:6]}"
+    lifecycle.register_table(spark, name, str(tmp_path / "t"))
+    lifecycle.compact_partitions(spark, name, ["id"], str(tmp_path / "new"))
+    files = [p.name for p in (tmp_path / "new").glob("day=*/*.parquet")]
+    tasks = {f.split("-")[1] for f in files}
+    assert spark.table(name).count() == 40_000 and len(files) == 100 and len(tasks) > 50
+
+
 def test_the_latest_valid_master_record_wins(spark):
     good = {"Supplier Id": "5", "supplierName": " Ann ", "COUNTRY": "Chile", "rating": 4.5, "status": "Active", "created-date": "2020-01-02", "x": 1}
     payloads = [good, good | {"rating": None, "COUNTRY": "Peru"}, good | {"rating": 5.001}, good | {"status": " "}, good | {"created-date": "2020-1-2"}, [1]]
