@@ -169,3 +169,17 @@ def test_a_repeated_load_replaces_its_batches_and_writes_rows_once(spark, tmp_pa
     assert got == {(i, -i if i % 40 in (3, 4) else i) for i in range(400)}
     assert spark.read.parquet(str(fact)).count() == 400
     assert [p.name for p in tmp_path.iterdir()] == ["fact"]
+
+
+def test_a_merge_reads_only_the_days_it_changes(spark, sf_small, monkeypatch):
+    silver = common.silver(spark, sf_small).where("transaction_id is not null")
+    work, table = new_work_dir(spark, "few_days"), f"few_days_{uuid.uuid4().hex[:8]}"
+    days = [r[0] for r in silver.groupBy("ingestion_date").count().orderBy("ingestion_date").limit(3).collect()]
+    rows = silver.where(F.col("ingestion_date").isin(days))
+    incremental.merge_silver_days(spark, table, rows.where(F.col("ingestion_date") != days[2]), work, f"{work}/log")
+    plans = []
+    few_files = incremental.few_files
+    monkeypatch.setattr(incremental, "few_files", lambda df, *by: plans.append(df) or few_files(df, *by))
+    incremental.merge_silver_days(spark, table, rows.where(F.col("ingestion_date") == days[2]), work, f"{work}/log")
+    assert "LeftSemi" not in plans[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert spark.table(table).count() == rows.select("transaction_id").distinct().count()
